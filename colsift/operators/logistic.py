@@ -25,14 +25,21 @@ depend on how collinear columns share their weight.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The partial-sum function runs in Python workers.  Shipping this module's
+# functions by value means workers need only NumPy and PyArrow, not this
+# package, whatever the deployment.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 GROUP_COL = "_grp"
 ROLES_COL = "_roles"
 LABEL_COL = "_y"
