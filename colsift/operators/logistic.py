@@ -193,11 +193,12 @@ class BatchLogistic:
     """
 
     def __init__(self, rows: DataFrame, candidates: Sequence[str], n_roles: int = 3,
-                 tol: float = 1e-9, max_iter: int = 60):
+                 tol: float = 1e-9, ll_rtol: float = 1e-14, max_iter: int = 30):
         self.rows = rows
         self.candidates = list(candidates)
         self.n_roles = n_roles
         self.tol = tol
+        self.ll_rtol = ll_rtol
         self.max_iter = max_iter
         self._scaling: dict[int, GroupScaling] | None = None
         self.passes = 0
@@ -295,6 +296,7 @@ class BatchLogistic:
                 else:
                     ll = vec[0]
                     if st["acc"] is None or ll >= st["ll"] - 1e-12 * abs(st["ll"]):
+                        gain = ll - st["ll"]
                         st["acc"], st["ll"], st["stats"] = st["w"], ll, vec
                         st["halvings"] = 0
                         grad = vec[2:2 + k]
@@ -303,7 +305,13 @@ class BatchLogistic:
                         h = h + np.triu(h, 1).T
                         step = np.linalg.lstsq(h, grad, rcond=1e-12)[0]
                         st["step"] = step
-                        done = (not np.all(np.isfinite(step))) or np.max(np.abs(step)) < self.tol
+                        # Converged when the Newton step is negligible, or when
+                        # the likelihood has stopped moving: under (quasi-)
+                        # separation the coefficients of a separating column
+                        # grow forever while the fit, and so the score, settle.
+                        flat = (gain < self.ll_rtol * abs(ll)
+                                and float(grad @ step) < self.ll_rtol * abs(ll))
+                        done = (not np.all(np.isfinite(step))) or np.max(np.abs(step)) < self.tol or flat
                         if not done:
                             st["w"] = st["acc"] + step
                     else:

@@ -156,9 +156,10 @@ def model_data(spark: SparkSession, prepared: DataFrame, candidates: Sequence[st
             (F.col(group_col) if group_col else F.lit(0)).cast("int").alias(GROUP_COL),
             F.col(ROLES_COL).cast("int").alias(ROLES_COL),
             F.col(LABEL_COL).cast("double").alias(MODEL_LABEL),
-            *[F.col(c).cast("double").alias(c) for c in candidates]).cache()
+            *[F.col(c).cast("double").alias(c) for c in candidates])
         data = ModelData(rows, list(candidates), dict(periods), staged)
         _count(data)
+        data.rows = _sized(rows, sum(n for (_, role), (n, _) in data.counts.items())).cache()
         return data
     except BaseException:
         for t in staged:
@@ -166,6 +167,21 @@ def model_data(spark: SparkSession, prepared: DataFrame, candidates: Sequence[st
         raise
 
 
+# Rows per cached partition of model rows.  Each Newton pass runs one task
+# per partition, so tiny partitions cost scheduling and huge ones memory.
+ROWS_PER_PARTITION = 2_000_000
+
+
+def _sized(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Coalesce (no shuffle) to about ``ROWS_PER_PARTITION`` rows per partition,
+    keeping at least one partition per core."""
+    spark = rows.sparkSession
+    target = max(spark.sparkContext.defaultParallelism, -(-n_rows // ROWS_PER_PARTITION))
+    if rows.rdd.getNumPartitions() > target:
+        return rows.coalesce(target)
+    return rows
+
+
 def standard_candidates(spark: SparkSession, data_dir: str) -> list[str]:
     return list(load_run(spark, data_dir, STANDARD_RUN).candidates)
 
