@@ -109,6 +109,15 @@ def _partial_sums(spec: dict):
     for t, (g, _, _) in enumerate(tasks):
         by_group.setdefault(g, []).append(t)
     single_group = len(by_group) == 1
+    # Each group standardizes only the columns its models use; each model
+    # indexes into its group's standardized block.
+    group_cols = {g: np.array(sorted({int(c) for t in members for c in tasks[t][1]}), dtype=np.int64)
+                  for g, members in by_group.items()}
+    local_cols = {}
+    for g, members in by_group.items():
+        pos = {int(c): i for i, c in enumerate(group_cols[g])}
+        for t in members:
+            local_cols[t] = np.array([pos[int(c)] for c in tasks[t][1]], dtype=np.int64)
 
     def run(batches):
         acc = [None] * len(tasks)
@@ -136,14 +145,15 @@ def _partial_sums(spec: dict):
                     x, y, r = x_all[sel], y_all[sel], roles[sel]
                 if x.shape[0] == 0:
                     continue
-                z = (x - means[g]) * inv_sds[g]
+                gc = group_cols[g]
+                z = (x[:, gc] - means[g][gc]) * inv_sds[g][gc]
                 train = (r & 1) != 0
                 role_masks = [((r >> b) & 1).astype(np.float64) for b in range(n_roles)]
                 y_tr = y[train]
                 for t in members:
                     _, cols, w = tasks[t]
                     k = len(cols) + 1
-                    zs = z[:, cols]
+                    zs = z[:, local_cols[t]]
                     eta = w[0] + zs @ w[1:]
                     p = 0.5 * (1.0 + np.tanh(0.5 * eta))
                     out = acc[t]

@@ -39,11 +39,15 @@ class SubsetScorer:
     """Score (group, subset) requests in one batch; lower is better."""
 
     def __init__(self, batch: BatchLogistic, group_ids: Mapping[Hashable, int] | None = None,
-                 metric: str = "brier", role: int = TEST):
+                 metric: str = "brier", role: int = TEST,
+                 index_maps: Mapping[Hashable, Sequence[int]] | None = None):
+        """``index_maps`` maps a search's candidate positions to the batch's
+        candidate columns, for searches with their own candidate lists."""
         if metric not in METRICS:
             raise ValueError(f"unknown metric {metric!r}; expected one of {METRICS}")
         self.batch = batch
         self.group_ids = dict(group_ids) if group_ids is not None else None
+        self.index_maps = dict(index_maps) if index_maps is not None else {}
         self.metric = metric
         self.role = role
         # Keyed by data group, so searches sharing rows share fits.
@@ -52,23 +56,27 @@ class SubsetScorer:
     def _gid(self, g: Hashable) -> int:
         return int(g) if self.group_ids is None else self.group_ids[g]
 
+    def _key(self, g: Hashable, subset: frozenset) -> tuple[int, frozenset]:
+        m = self.index_maps.get(g)
+        return self._gid(g), (frozenset(m[i] for i in subset) if m is not None else subset)
+
     def fit(self, requests: Sequence[tuple[Hashable, frozenset, frozenset | None]]):
         todo, tasks = [], []
         for g, subset, warm in requests:
-            gid = self._gid(g)
-            if (gid, subset) in self.fits or (gid, subset) in todo:
+            key = self._key(g, subset)
+            if key in self.fits or key in todo:
                 continue
-            cols = tuple(sorted(subset))
-            prev = self.fits.get((gid, warm)) if warm is not None else None
-            todo.append((gid, subset))
-            tasks.append(FitTask(gid, cols, _warm_start(prev, cols)))
+            cols = tuple(sorted(key[1]))
+            prev = self.fits.get(self._key(g, warm)) if warm is not None else None
+            todo.append(key)
+            tasks.append(FitTask(key[0], cols, _warm_start(prev, cols)))
         if tasks:
             for key, res in zip(todo, self.batch.fit(tasks)):
                 self.fits[key] = res
-        return {(g, s): self.fits[(self._gid(g), s)] for g, s, _ in requests}
+        return {(g, s): self.fits[self._key(g, s)] for g, s, _ in requests}
 
     def result(self, g: Hashable, subset: frozenset) -> FitResult | None:
-        return self.fits.get((self._gid(g), subset))
+        return self.fits.get(self._key(g, subset))
 
     def __call__(self, requests):
         out = {}

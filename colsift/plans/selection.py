@@ -24,7 +24,7 @@ from colsift.operators.scoring import ROLE_NAMES, SubsetScorer
 from colsift.operators.search import SearchResult, SearchSettings, run_searches
 from colsift.plans.prepared import (
     STANDARD_RUN, STANDARD_SEGMENT, STANDARD_TEST, STANDARD_TRAIN, RunRejected, check_counts,
-    panel, run_data, segment_data)
+    panel, run_data, segment_data, settings_problems)
 from colsift.session import checkpoint_root
 from colsift.sources.config import (
     RunConfig, latest_model, load_registry, load_run, load_runs, load_segment_rules)
@@ -252,16 +252,82 @@ def selected_model_coefficients(spark: SparkSession, data_dir: str, run_name: st
     return spark.createDataFrame(rows, "run_name string, term string, coefficient double")
 
 
+def all_runs_data(spark: SparkSession, data_dir: str, runs: Sequence[RunConfig]):
+    """Model rows of several runs at once, one group per run.
+
+    Each run keeps its own segment, periods and complete-row filter; rows are
+    tagged with the run's index and its period bits, and the candidate
+    columns are the union of the runs' lists.
+    """
+    from colsift.operators.prepare import period_roles
+    from colsift.plans.prepared import ModelData, _count, _sized, complete_rows
+    from colsift.operators.logistic import model_rows
+    rules = {r.name: r for r in load_segment_rules(spark, data_dir)}
+    union = list(dict.fromkeys(c for run in runs for c in run.candidates))
+    df = panel(spark, data_dir)
+    parts = []
+    for i, run in enumerate(runs):
+        rows = complete_rows(df, rules[run.segment_name], run.candidates, run.periods())
+        parts.append(model_rows(rows, union, period_roles(run.periods()), group=F.lit(i)))
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    data = ModelData(rows, union, {})
+    _count(data)
+    data.rows = _sized(rows, sum(n for (n, _) in data.counts.values())).cache()
+    return data, union
+
+
 def variable_selection_all_runs(spark: SparkSession, data_dir: str,
                                 output_root: str | None = None) -> DataFrame:
-    """Every configured run's trace, or one error row (step -1) for a run that cannot run."""
+    """Every configured run's trace, or one error row (step -1) for a run that cannot run.
+
+    Valid runs are searched in lock step over one cached set of rows, so a
+    round costs one set of passes whatever the number of runs; each run's
+    result equals running it alone.  Each trace is published as JSON under
+    its run name and each failure as a (msg, app_id) row.
+    """
+    output_root = output_root or results_root(spark)
+    runs = list(load_runs(spark, data_dir).values())
+    rules = {r.name for r in load_segment_rules(spark, data_dir)}
+    cols = panel(spark, data_dir).columns
+    errors: dict[str, str] = {}
+    valid = []
+    for run in runs:
+        problems = settings_problems(run, cols, rules)
+        if problems:
+            errors[run.run_name] = f"run {run.run_name}: " + ", ".join(problems)
+        else:
+            valid.append(run)
+    results = {}
+    if valid:
+        data, union = all_runs_data(spark, data_dir, valid)
+        with data:
+            groups, ids, maps = {}, {}, {}
+            for i, run in enumerate(valid):
+                try:
+                    check_counts(data, f"run {run.run_name}", group=i)
+                except RunRejected as exc:
+                    errors[run.run_name] = str(exc)
+                    continue
+                groups[run.run_name] = settings_of(run)
+                ids[run.run_name] = i
+                maps[run.run_name] = [union.index(c) for c in run.candidates]
+            if groups:
+                scorer = SubsetScorer(data.batch(), group_ids=ids, index_maps=maps)
+                results = run_searches(groups, scorer)
     rows = []
-    for run in load_runs(spark, data_dir).values():
-        try:
-            out = run_selection(spark, data_dir, run, output_root=output_root)
-            rows += [(run.run_name, *r, None) for r in out.result.trace_rows()]
-        except Exception as exc:
-            rows.append((run.run_name, -1, None, None, None, str(exc)))
+    for run in runs:
+        res = results.get(run.run_name)
+        if res is not None and res.error:
+            errors[run.run_name] = f"run {run.run_name}: {res.error}"
+        if run.run_name in errors:
+            write_failure(spark, output_root, errors[run.run_name])
+            rows.append((run.run_name, -1, None, None, None, errors[run.run_name]))
+            continue
+        trace = [(run.run_name, *r) for r in res.trace_rows()]
+        write_results_json(spark, spark.createDataFrame(trace, RUN_TRACE_SCHEMA), output_root, run.run_name)
+        rows += [(*r, None) for r in trace]
     return spark.createDataFrame(rows, RUN_TRACE_SCHEMA + ", error string")
 
 
