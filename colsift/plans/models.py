@@ -134,9 +134,8 @@ def scored_rows(spark: SparkSession, data_dir: str,
 def score_observations_with_model(spark: SparkSession, data_dir: str,
                                   table: str | None = None) -> DataFrame:
     """Publish the standard model's probabilities as a date-partitioned table."""
-    from colsift.sources.snapshots import stage_database
-    db = stage_database(spark)
-    name = table or f"{db}.scored_observations"
+    from colsift.sources.snapshots import stage_database, unique_table_name
+    name = table or f"{stage_database(spark)}.{unique_table_name('scored_observations')}"
     write_partitioned(scored_rows(spark, data_dir), name)
     return spark.table(name).select(*KEYS3, "probability")
 

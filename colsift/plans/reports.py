@@ -408,3 +408,42 @@ def registry_feature_check(spark: SparkSession, data_dir: str) -> DataFrame:
             if m.features.count(name) > 1:
                 problems.append((*key, f"repeated_feature:{name}"))
     return spark.createDataFrame(problems, "segment_name string, model_version int, problem string")
+
+
+# -- reference SQL (DuckDB) for the reports above ------------------------------
+
+LATE_ARRIVALS_BY_MONTH_SQL = """
+SELECT CAST(date_trunc('month', observation_dt) AS DATE) AS obs_month,
+       count(*) AS n_rows,
+       count(*) FILTER (WHERE CAST(timezone('UTC', load_ts) AS DATE) - observation_dt > 1) AS n_late,
+       CAST(max(CAST(timezone('UTC', load_ts) AS DATE) - observation_dt) AS INTEGER) AS max_delay_days
+FROM loan_observations
+GROUP BY 1
+"""
+
+TOP_LOANS_BY_ROWS_SQL = """
+WITH per_loan AS (
+  SELECT loannumber, count(*) AS n_rows, count(DISTINCT observation_dt) AS n_dates
+  FROM loan_observations GROUP BY loannumber)
+SELECT loannumber, n_rows, n_dates,
+       n_rows / (SELECT count(*) FROM loan_observations) AS share,
+       CAST(row_number() OVER (ORDER BY n_rows DESC, loannumber) AS INTEGER) AS rank
+FROM per_loan
+QUALIFY rank <= 10
+"""
+
+DUPLICATE_KEYS_SQL = """
+WITH per_key AS (
+  SELECT loannumber, observation_dt, count(*) AS n_rows, count(DISTINCT load_ts) AS n_load_ts
+  FROM loan_observations GROUP BY 1, 2 HAVING count(*) > 1),
+distinct_rows AS (
+  SELECT loannumber, observation_dt, count(*) AS n_distinct_rows
+  FROM (SELECT DISTINCT * FROM loan_observations) GROUP BY 1, 2)
+SELECT p.loannumber, p.observation_dt, p.n_rows, d.n_distinct_rows, p.n_load_ts
+FROM per_key p JOIN distinct_rows d USING (loannumber, observation_dt)
+"""
+
+REGISTRY_EMPTY_LISTS_SQL = """
+SELECT DISTINCT segment_name, model_version, 'empty' AS problem
+FROM model_registry WHERE len(features) = 0
+"""

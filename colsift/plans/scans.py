@@ -203,10 +203,38 @@ def dedupe_latest_load(spark: SparkSession, data_dir: str, table: str | None = N
     distinct whose map side already merges them.  The result is written as a
     date-partitioned table.
     """
-    from colsift.sources.snapshots import stage_database, write_partitioned
+    from colsift.sources.snapshots import stage_database, unique_table_name, write_partitioned
     df = panel(spark, data_dir)
     latest = df.groupBy(*KEY_COLS).agg(F.max(LOAD_TS_COL).alias(LOAD_TS_COL))
     kept = inner_join(df, latest, [*KEY_COLS, LOAD_TS_COL]).distinct()
-    name = table or f"{stage_database(spark)}.panel_latest_load"
+    name = table or f"{stage_database(spark)}.{unique_table_name('panel_latest_load')}"
     write_partitioned(kept, name)
     return spark.table(name).select(ENTITY_COL, DATE_COL, LOAD_TS_COL, "creditscore", "dti", LABEL_COL)
+
+
+# -- reference SQL (DuckDB) for the jobs above ----------------------------------
+
+PROJECTED_FEATURES_SQL = """
+SELECT dti, creditscore, ltv, loannumber, observation_dt, closed_flag FROM loan_observations
+"""
+
+PERIOD_SPLIT_SQL = """
+WITH r AS (SELECT * FROM selection_runs WHERE run_name = 'conf30_overlap')
+SELECT 'train' AS period, l.loannumber, l.observation_dt, l.load_ts
+FROM loan_observations l, r WHERE l.observation_dt BETWEEN r.train_start AND r.train_end
+UNION ALL
+SELECT 'test', l.loannumber, l.observation_dt, l.load_ts
+FROM loan_observations l, r WHERE l.observation_dt BETWEEN r.test_start AND r.test_end
+UNION ALL
+SELECT 'backtest', l.loannumber, l.observation_dt, l.load_ts
+FROM loan_observations l, r
+WHERE r.backtest_start IS NOT NULL AND r.backtest_end IS NOT NULL
+  AND l.observation_dt BETWEEN r.backtest_start AND r.backtest_end
+"""
+
+LATEST_LOAD_SQL = """
+WITH latest AS (
+  SELECT loannumber, observation_dt, max(load_ts) AS load_ts FROM loan_observations GROUP BY 1, 2)
+SELECT loannumber, observation_dt, load_ts, creditscore, dti, closed_flag
+FROM (SELECT DISTINCT l.* FROM loan_observations l JOIN latest USING (loannumber, observation_dt, load_ts))
+"""
