@@ -203,7 +203,8 @@ class BatchLogistic:
     """
 
     def __init__(self, rows: DataFrame, candidates: Sequence[str], n_roles: int = 3,
-                 tol: float = 1e-9, ll_rtol: float = 1e-14, max_iter: int = 30):
+                 tol: float = 1e-9, ll_rtol: float = 1e-14, max_iter: int = 30,
+                 direct_partitions: int = 32):
         self.rows = rows
         self.candidates = list(candidates)
         self.n_roles = n_roles
@@ -211,6 +212,10 @@ class BatchLogistic:
         self.ll_rtol = ll_rtol
         self.max_iter = max_iter
         self._scaling: dict[int, GroupScaling] | None = None
+        self._partitions: int | None = None
+        # Up to this many input partitions, partial sums are added on the
+        # driver; beyond it Spark adds them in a distributed aggregation.
+        self.direct_partitions = direct_partitions
         self.passes = 0
 
     # -- standardization -------------------------------------------------
@@ -257,18 +262,37 @@ class BatchLogistic:
             data = data.where(F.col(GROUP_COL).isin(groups))
         data = data.select(GROUP_COL, ROLES_COL, LABEL_COL,
                            *[F.col(self.candidates[c]) for c in used])
-        sums = (data.mapInArrow(_partial_sums(spec), _STATS_SCHEMA)
-                    .groupBy("task", "pos").agg(F.sum("val").alias("val")))
-        pdf = sums.toPandas()
+        partials = data.mapInArrow(_partial_sums(spec), _STATS_SCHEMA)
+        if self._n_partitions() <= self.direct_partitions:
+            # Few partitions: their partial sums (one block per partition,
+            # bounded by partitions x models) come straight back and are
+            # added here, saving a shuffle stage per pass.
+            sums = partials.toArrow()
+        else:
+            sums = partials.groupBy("task", "pos").agg(F.sum("val").alias("val")).toArrow()
         self.passes += 1
+        task = sums.column("task").to_numpy()
+        pos = sums.column("pos").to_numpy()
+        val = sums.column("val").to_numpy()
         out: dict[int, np.ndarray] = {}
-        for t, part in pdf.groupby("task"):
-            k = len(tasks[int(t)][1]) + 1
+        order = np.argsort(task, kind="stable")
+        task, pos, val = task[order], pos[order], val[order]
+        bounds = np.flatnonzero(np.diff(task)) + 1
+        for t_pos, p_part, v_part in zip(np.split(task, bounds), np.split(pos, bounds), np.split(val, bounds)):
+            if not len(t_pos):
+                continue
+            t = int(t_pos[0])
+            k = len(tasks[t][1]) + 1
             vec = np.zeros(_stat_len(k, self.n_roles))
-            vec[part["pos"].to_numpy()] = part["val"].to_numpy()
-            out[int(t)] = vec
+            np.add.at(vec, p_part, v_part)
+            out[t] = vec
         return out
 
+    def _n_partitions(self) -> int:
+        if self._partitions is None:
+            self._partitions = self.rows.rdd.getNumPartitions()
+        return self._partitions
+
     # -- Newton driver ---------------------------------------------------
     def fit(self, tasks: Sequence[FitTask]) -> list[FitResult]:
         """Fit every task; results come back in task order."""

@@ -23,7 +23,7 @@ from colsift.operators.prepare import (
 from colsift.operators.scoring import ROLE_NAMES
 from colsift.sources.config import (
     PANEL, Period, RunConfig, SegmentRule, load_run, load_segment_rules, read_table)
-from colsift.sources.snapshots import StagedTable
+from colsift.sources.snapshots import StagedTable, stage_many
 
 # The standard setup used by the single-model reports: the conventional
 # 30-year segment, an 18-month train period and the following 12 months.
@@ -139,16 +139,16 @@ def model_data(spark: SparkSession, prepared: DataFrame, candidates: Sequence[st
     keep = [DATE_COL, LABEL_COL, *candidates] + ([group_col] if group_col else [])
     keep = list(dict.fromkeys(keep))
     parts, staged = [], []
+    sets = {name: prepared.where(in_period(periods[name])).select(*keep)
+            for name in ROLE_NAMES if name in periods}
     try:
+        if stage:
+            tables = stage_many(spark, sets, prefix)
+            staged = list(tables.values())
+            sets = {name: t.read() for name, t in tables.items()}
         for bit, name in enumerate(ROLE_NAMES):
-            if name not in periods:
-                continue
-            subset = prepared.where(in_period(periods[name])).select(*keep)
-            if stage:
-                table = StagedTable(spark, subset, f"{prefix}_{name}")
-                staged.append(table)
-                subset = table.read()
-            parts.append(subset.withColumn(ROLES_COL, F.lit(1 << bit)))
+            if name in sets:
+                parts.append(sets[name].withColumn(ROLES_COL, F.lit(1 << bit)))
         union = parts[0]
         for p in parts[1:]:
             union = union.unionByName(p)

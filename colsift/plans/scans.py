@@ -130,17 +130,11 @@ def stage_run(spark: SparkSession, data_dir: str, run_name: str,
 
     ``source`` replaces the panel, for example the panel as of an earlier load time.
     """
+    from colsift.sources.snapshots import stage_many
     rows, periods = _run_rows(spark, data_dir, run_name, source)
-    out = {}
-    try:
-        for name, period in periods.items():
-            out[name] = StagedTable(spark, rows.where(prep.in_period(period)),
-                                    f"run_{run_name}_{name}", name=f"run_{_slug(run_name)}_{name}")
-    except BaseException:
-        for t in out.values():
-            t.release()
-        raise
-    return out
+    sets = {name: rows.where(prep.in_period(period)) for name, period in periods.items()}
+    return stage_many(spark, sets, f"run_{run_name}",
+                      names={name: f"run_{_slug(run_name)}_{name}" for name in sets})
 
 
 def refresh_run_snapshots(spark: SparkSession, data_dir: str, run_name: str,

@@ -14,7 +14,8 @@ no single task writes a skewed date alone.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -138,3 +139,32 @@ def refresh_partitions(spark: SparkSession, table: str, current: DataFrame,
             spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION "
                       f"({partition_col} = DATE'{d.isoformat()}')")
     return len(dates)
+
+
+def stage_many(spark: SparkSession, sets: Mapping[str, DataFrame], prefix: str,
+               names: Mapping[str, str] | None = None,
+               partition_col: str = "observation_dt") -> dict[str, StagedTable]:
+    """Stage several sets at once, as concurrent Spark jobs.
+
+    Writing a set is bound by per-file latency as much as by data, so the
+    periods of a run are written side by side.  If any write fails, the
+    tables already written are released before the error propagates.
+    """
+    names = names or {}
+    out: dict[str, StagedTable] = {}
+    errors = []
+
+    def write(item):
+        key, df = item
+        try:
+            out[key] = StagedTable(spark, df, f"{prefix}_{key}", partition_col, name=names.get(key))
+        except BaseException as exc:
+            errors.append(exc)
+
+    with ThreadPoolExecutor(max_workers=max(1, len(sets))) as pool:
+        list(pool.map(write, sets.items()))
+    if errors:
+        for t in out.values():
+            t.release()
+        raise errors[0]
+    return {k: out[k] for k in sets}
