@@ -196,32 +196,42 @@ def constant_and_collinear_candidates(spark: SparkSession, data_dir: str,
                                       run_name: str = FULL_RUN) -> DataFrame:
     """Candidates constant in a segment, or equal on every row to an earlier one.
 
-    One grouped pass per segment computes, for every candidate, its range and
-    for every earlier candidate whether any row differs.
+    Two passes: the first takes each candidate's count, range and sum per
+    segment; only pairs with the same signature can be copies, and the second
+    pass checks just those pairs row by row.
     """
     run = load_run(spark, data_dir, run_name)
     rules = load_segment_rules(spark, data_dir)
     cands = list(run.candidates)
     rows = panel(spark, data_dir).where(all_finite(cands) & is_binary_label(LABEL_COL))
-    tagged = tag_segments(rows, rules)
+    tagged = tag_segments(rows, rules).cache()
     x = [F.col(c).cast("double") for c in cands]
     aggs = [F.count(F.lit(1)).alias("n")]
     for i in range(len(cands)):
-        aggs.append((F.min(x[i]) == F.max(x[i])).alias(f"c{i}"))
-        for j in range(i):
-            aggs.append(F.max((x[i] != x[j]).cast("int")).alias(f"d{i}_{j}"))
-    stats = tagged.groupBy("segment_name").agg(*aggs).collect()
+        aggs += [F.min(x[i]).alias(f"lo{i}"), F.max(x[i]).alias(f"hi{i}"), F.sum(x[i]).alias(f"s{i}")]
+    stats = {r["segment_name"]: r for r in tagged.groupBy("segment_name").agg(*aggs).collect()}
+    pairs: dict[str, list[tuple[int, int]]] = {}
+    for seg, r in stats.items():
+        sig = [(r[f"lo{i}"], r[f"hi{i}"], r[f"s{i}"]) for i in range(len(cands))]
+        pairs[seg] = [(i, j) for i in range(len(cands)) for j in range(i) if sig[i] == sig[j]]
+    checks = sorted({p for ps in pairs.values() for p in ps})
+    differs: dict[str, dict[tuple[int, int], int]] = {}
+    if checks:
+        found = tagged.groupBy("segment_name").agg(
+            *[F.max((x[i] != x[j]).cast("int")).alias(f"d{i}_{j}") for i, j in checks]).collect()
+        differs = {r["segment_name"]: {(i, j): r[f"d{i}_{j}"] for i, j in checks} for r in found}
+    tagged.unpersist()
     out = []
-    order = {r.name: k for k, r in enumerate(rules)}
-    for r in sorted(stats, key=lambda r: order[r["segment_name"]]):
-        if not r["n"]:
+    for rule in rules:
+        r = stats.get(rule.name)
+        if r is None or not r["n"]:
             continue
         for i, c in enumerate(cands):
-            if r[f"c{i}"]:
-                out.append((r["segment_name"], c, "constant", None))
+            if r[f"lo{i}"] == r[f"hi{i}"]:
+                out.append((rule.name, c, "constant", None))
             for j in range(i):
-                if r[f"d{i}_{j}"] == 0:
-                    out.append((r["segment_name"], c, "duplicate", cands[j]))
+                if (i, j) in pairs[rule.name] and differs[rule.name][(i, j)] == 0:
+                    out.append((rule.name, c, "duplicate", cands[j]))
                     break
     return spark.createDataFrame(out, "segment_name string, candidate string, issue string, other string")
 
