@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from colsift.functions.columns import all_finite, is_binary_label
 from colsift.sources.config import Period, SegmentRule
@@ -106,6 +108,43 @@ def drop_incomplete(df: DataFrame, candidates: Sequence[str],
     return df.where(complete_rows_condition(candidates, label_col))
 
 
+def predicate_problems(df: DataFrame, text: str, max_unknown: int = 100) -> tuple[bool, list[str]]:
+    """Whether ``text`` is a boolean SQL expression over ``df``, and its unknown names.
+
+    Unknown names are found by Spark's own analyzer: each unresolved column
+    is recorded and stood in by a NULL column until the predicate resolves.
+    """
+    try:
+        expr = F.expr(text)
+    except ParseException:
+        return False, []
+    unknown: list[str] = []
+    probe = df.limit(0)
+    for _ in range(max_unknown):
+        try:
+            field = probe.select(expr.alias("_p")).schema["_p"]
+            return isinstance(field.dataType, BooleanType), unknown
+        except ParseException:
+            return False, unknown
+        except AnalysisException as exc:
+            params = exc.getMessageParameters() or {}
+            name = params.get("objectName")
+            if not name or "UNRESOLVED_COLUMN" not in (exc.getCondition() or ""):
+                return False, unknown
+            name = name.strip("`")
+            if name in unknown:
+                return False, unknown
+            unknown.append(name)
+            probe = probe.withColumn(name, F.lit(None))
+    return False, unknown
+
+
+def usable(df: DataFrame, rule: SegmentRule) -> bool:
+    """Whether a rule's predicate is a boolean expression over ``df``'s columns."""
+    ok, unknown = predicate_problems(df, rule.predicate)
+    return ok and not unknown
+
+
 def tag_segments(df: DataFrame, rules: Sequence[SegmentRule],
                  segment_col: str = "segment_name",
                  index_col: str | None = None) -> DataFrame:
@@ -117,12 +156,14 @@ def tag_segments(df: DataFrame, rules: Sequence[SegmentRule],
     """
     if not rules:
         raise ValueError("no segment rules given")
-    entries = [F.when(predicate(r), F.struct(F.lit(r.name).alias("n"), F.lit(i).alias("i")))
-               for i, r in enumerate(rules)]
+    # A predicate that does not parse or names unknown columns matches nothing.
+    preds = [predicate(r) if usable(df, r) else F.lit(False) for r in rules]
+    entries = [F.when(p, F.struct(F.lit(r.name).alias("n"), F.lit(i).alias("i")))
+               for i, (r, p) in enumerate(zip(rules, preds))]
     tagged = df.withColumn("_segs", F.filter(F.array(*entries), lambda t: t.isNotNull()))
     any_match = F.lit(False)
-    for r in rules:
-        any_match = any_match | F.coalesce(predicate(r), F.lit(False))
+    for p in preds:
+        any_match = any_match | F.coalesce(p, F.lit(False))
     out = (tagged.where(any_match)
                  .withColumn("_seg", F.explode("_segs"))
                  .withColumn(segment_col, F.col("_seg.n")))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from colsift.operators.logistic import GROUP_COL, LABEL_COL as MODEL_LABEL, ROLES_COL, BatchLogistic
 from colsift.operators.prepare import (
     DATE_COL, ENTITY_COL, LABEL_COL, LOAD_TS_COL, complete_rows_condition, filter_segment,
-    in_period, tag_segments)
+    in_period, tag_segments, usable)
 from colsift.operators.scoring import ROLE_NAMES
 from colsift.sources.config import (
     PANEL, Period, RunConfig, SegmentRule, load_run, load_segment_rules, read_table)
@@ -216,6 +216,8 @@ def run_data(spark: SparkSession, data_dir: str, run: RunConfig,
     df = source if source is not None else panel(spark, data_dir)
     rules = {r.name: r for r in load_segment_rules(spark, data_dir)}
     problems = settings_problems(run, df.columns, set(rules))
+    if not problems and not usable(df, rules[run.segment_name]):
+        problems = [f"bad_predicate:{run.segment_name}"]
     if problems:
         raise RunRejected(f"run {run.run_name}: " + ", ".join(problems))
     periods = run.periods()

@@ -10,14 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
 
 from colsift.functions.columns import all_finite, is_binary_label, month_start, utc_date
 from colsift.operators.prepare import (
-    DATE_COL, ENTITY_COL, KEY_COLS, LABEL_COL, LOAD_TS_COL, in_period, predicate, tag_segments)
+    DATE_COL, ENTITY_COL, KEY_COLS, LABEL_COL, LOAD_TS_COL, in_period, predicate, predicate_problems,
+    tag_segments, usable)
 from colsift.plans.prepared import STANDARD_RUN, complete_rows, panel, settings_problems
 from colsift.sources.config import (
     SEGMENT_RULES, RunConfig, SegmentRule, collect_small, load_registry, load_run, load_runs,
@@ -158,7 +157,8 @@ def segment_membership_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     df = panel(spark, data_dir)
     n_match = F.lit(0)
     for r in rules:
-        n_match = n_match + F.coalesce(predicate(r), F.lit(False)).cast("int")
+        if usable(df, r):
+            n_match = n_match + F.coalesce(predicate(r), F.lit(False)).cast("int")
     tagged = tag_segments(df.withColumn("_n_match", n_match), rules)
     counts = (tagged.groupBy("segment_name")
                     .agg(F.count(F.lit(1)).alias("n_rows"),
@@ -242,8 +242,10 @@ def _valid_runs(spark: SparkSession, data_dir: str) -> list[tuple[RunConfig, Seg
     """Runs whose candidates are all panel columns and whose segment is active."""
     cols = set(panel(spark, data_dir).columns)
     rules = {r.name: r for r in load_segment_rules(spark, data_dir)}
+    df = panel(spark, data_dir)
     return [(run, rules[run.segment_name]) for run in load_runs(spark, data_dir).values()
-            if run.segment_name in rules and run.candidates and all(c in cols for c in run.candidates)]
+            if run.segment_name in rules and run.candidates and all(c in cols for c in run.candidates)
+            and usable(df, rules[run.segment_name])]
 
 
 def _run_period_aggs(runs, measures) -> tuple[list[Column], list[tuple]]:
@@ -307,37 +309,6 @@ def train_test_overlap_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- configuration checks -------------------------------------------------
 
-def predicate_problems(df: DataFrame, text: str, max_unknown: int = 100) -> tuple[bool, list[str]]:
-    """Whether ``text`` is a boolean SQL expression over ``df``, and its unknown names.
-
-    Unknown names are found by Spark's own analyzer: each unresolved column
-    is recorded and stood in by a NULL column until the predicate resolves.
-    """
-    try:
-        expr = F.expr(text)
-    except ParseException:
-        return False, []
-    unknown: list[str] = []
-    probe = df.limit(0)
-    for _ in range(max_unknown):
-        try:
-            field = probe.select(expr.alias("_p")).schema["_p"]
-            return isinstance(field.dataType, BooleanType), unknown
-        except ParseException:
-            return False, unknown
-        except AnalysisException as exc:
-            params = exc.getMessageParameters() or {}
-            name = params.get("objectName")
-            if not name or "UNRESOLVED_COLUMN" not in (exc.getCondition() or ""):
-                return False, unknown
-            name = name.strip("`")
-            if name in unknown:
-                return False, unknown
-            unknown.append(name)
-            probe = probe.withColumn(name, F.lit(None))
-    return False, unknown
-
-
 def validate_segment_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Problems of every segment rule: parse errors, unknown columns, repeats, no rows."""
     rows = collect_small(read_table(spark, data_dir, SEGMENT_RULES))

@@ -119,6 +119,8 @@ def _run_rows(spark: SparkSession, data_dir: str, run_name: str,
     rules = {r.name: r for r in load_segment_rules(spark, data_dir)}
     df = source if source is not None else panel(spark, data_dir)
     problems = settings_problems(run, df.columns, set(rules))
+    if not problems and not prep.usable(df, rules[run.segment_name]):
+        problems = [f"bad_predicate:{run.segment_name}"]
     if problems:
         raise RunRejected(f"run {run.run_name}: " + ", ".join(problems))
     return complete_rows(df, rules[run.segment_name], run.candidates, run.periods()), run.periods()

@@ -293,8 +293,13 @@ def variable_selection_all_runs(spark: SparkSession, data_dir: str,
     cols = panel(spark, data_dir).columns
     errors: dict[str, str] = {}
     valid = []
+    from colsift.operators.prepare import usable
+    rule_of = {r.name: r for r in load_segment_rules(spark, data_dir)}
+    df = panel(spark, data_dir)
     for run in runs:
         problems = settings_problems(run, cols, rules)
+        if not problems and not usable(df, rule_of[run.segment_name]):
+            problems = [f"bad_predicate:{run.segment_name}"]
         if problems:
             errors[run.run_name] = f"run {run.run_name}: " + ", ".join(problems)
         else:
