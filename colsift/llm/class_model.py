@@ -24,7 +24,7 @@ from colsift.llm.staging import staged
 #: The end of a text, a token like any other. No word has white space.
 END = "\n"
 #: The most frequent words, whose counts every task holds. The others' are joined.
-HELD_WORDS = 200_000
+HELD_WORDS = 100_000
 #: The most frequent words, which are clustered one by one. The others are
 #: clustered in groups that share their last three letters.
 SINGLE_WORDS = 1536
@@ -201,21 +201,21 @@ def count_pairs(encoded: DataFrame) -> np.ndarray:
     parts = (encoded.where("not held_out").select("units").mapInArrow(counted, schema)
              .groupBy("unit", "share").applyInPandas(summed, schema).groupBy("unit").applyInPandas(summed, schema))
     pairs = np.zeros((UNITS, UNITS))
-    for row in parts.select("unit", "follow").collect():
-        pairs[row["unit"]] = _unpack(row["follow"])
+    for unit, follow in zip(*parts.select("unit", "follow").toArrow().columns):
+        pairs[unit.as_py()] = _unpack(follow.as_py())
     return pairs
 
 
 def _pack(row: np.ndarray) -> bytes:
     """The places and values of a row's counts."""
     places = np.flatnonzero(row)
-    return np.concatenate([places, row[places]]).astype("<i8").tobytes()
+    return places.astype("<u2").tobytes() + row[places].astype("<i8").tobytes()
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    places, counts = np.frombuffer(packed, dtype="<i8").reshape(2, -1)
+    size = len(packed) // 10
     row = np.zeros(UNITS, dtype=np.int64)
-    row[places] = counts
+    row[np.frombuffer(packed, dtype="<u2", count=size)] = np.frombuffer(packed, dtype="<i8", offset=2 * size)
     return row
 
 
@@ -233,10 +233,11 @@ def score_texts(docs: DataFrame) -> DataFrame:
     """
     counts = staged(count_words(docs.where("not held_out").select("text")), "words")
     total, different = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = counts.where(F.col("word") != END).orderBy(F.desc("n"), "word").limit(HELD_WORDS - 1).collect()
+    frequent = counts.where(F.col("word") != END).orderBy(F.desc("n"), "word").limit(HELD_WORDS - 1).toArrow()
+    words, times = frequent["word"].to_pylist(), frequent["n"].to_numpy()
     ends = counts.where(F.col("word") == END).first()
-    held = HeldWords({END.encode(): 0} | {r["word"].encode(): k for k, r in enumerate(frequent, 1)},
-                     np.log10([1.0 + (ends["n"] if ends else 0), *(1.0 + r["n"] for r in frequent)]))
+    held = HeldWords({END.encode(): 0} | {w.encode(): k for k, w in enumerate(words, 1)},
+                     np.log10(1.0 + np.concatenate([[ends["n"] if ends else 0], times])))
     encoded = encode_texts(docs, held)
 
     pairs = count_pairs(encoded)
@@ -245,9 +246,9 @@ def score_texts(docs: DataFrame) -> DataFrame:
     member[np.arange(UNITS), classes] = 1
     # Words by themselves are one kind each; an ending's group has as many as were counted.
     kinds = np.ones(UNITS)
-    single = [r["word"] for r in frequent[:SINGLE_WORDS - 1]] + [END]
+    single = words[:SINGLE_WORDS - 1] + [END]
     group = F.crc32(F.right("word", F.lit(3)).cast("binary")) % ENDINGS
-    kinds[1 + len(frequent):SINGLE_WORDS] = 0
+    kinds[1 + len(words):SINGLE_WORDS] = 0
     kinds[SINGLE_WORDS:] = 0
     for row in counts.groupBy(group.alias("ending")).count().collect():
         kinds[SINGLE_WORDS + row["ending"]] = row["count"]
