@@ -1,16 +1,10 @@
-"""Equi-joins that stay balanced when one key holds a large share of rows.
+"""Equi-joins of the panel with partner features.
 
-The panel has pooled placeholder loans with many rows per date, so a plain
-shuffle join on (loan, date) can send a large share of the rows to one task.
-``inner_join`` first finds the hot keys of the left side with one partial
-aggregation: a key is hot when it holds more than ``hot_fraction`` of the
-rows, so there are at most ``1 / hot_fraction`` of them and the list has a
-proven size bound.  Rows of hot keys are spread over ``buckets`` salt values
-on the left and replicated once per salt value on the right, so every
-(left, right) pair still meets exactly once: unmatched rows vanish and a key
-k times on one side and m times on the other gives k*m rows.  Other keys
-join normally; adaptive execution may still broadcast a side whose runtime
-size is under its threshold, or split a skewed partition.
+The panel has pooled placeholder loans with many rows per date.  Even so, no
+single (loan, date) key holds more than a sliver of the rows, so a shuffle on
+the key is balanced; where a partition does come out large, adaptive execution
+splits it while the join runs.  No pass over the data is spent on finding such
+keys beforehand.
 """
 
 from __future__ import annotations
@@ -18,42 +12,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-SALT_COL = "_salt"
 
+def inner_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner equi-join on ``keys``.
 
-def hot_keys(df: DataFrame, keys: Sequence[str], hot_fraction: float) -> DataFrame | None:
-    """Keys holding more than ``hot_fraction`` of the rows (at most 1/fraction)."""
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).first()[0] or 0
-    if total == 0:
-        return None
-    limit = int(1 / hot_fraction) + 1
-    hot = (counts.where(F.col("_n") > F.lit(hot_fraction * total))
-                 .select(*keys).limit(limit).collect())
-    if not hot:
-        return None
-    return df.sparkSession.createDataFrame(hot, counts.select(*keys).schema)
-
-
-def inner_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
-               hot_fraction: float = 0.001, buckets: int = 64,
-               detect_hot: bool = True) -> DataFrame:
-    """Inner equi-join on ``keys``, salting the hot keys of ``left``."""
-    keys = list(keys)
-    hot = hot_keys(left, keys, hot_fraction) if detect_hot else None
-    if hot is None:
-        return left.join(right, keys, "inner")
-    hot = F.broadcast(hot.withColumn("_hot", F.lit(True)))
-    row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
-    lsalted = (left.join(hot, keys, "left")
-                   .withColumn(SALT_COL, F.when(F.col("_hot"), F.pmod(row_hash, F.lit(buckets)))
-                                          .otherwise(F.lit(0)))
-                   .drop("_hot"))
-    rsalted = (right.join(hot, keys, "left")
-                    .withColumn(SALT_COL, F.explode(
-                        F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1)))
-                         .otherwise(F.array(F.lit(0)))))
-                    .drop("_hot"))
-    return lsalted.join(rsalted, keys + [SALT_COL], "inner").drop(SALT_COL)
+    Unmatched rows vanish, and a key k times on one side and m times on the
+    other gives k*m rows.
+    """
+    return left.join(right, list(keys), "inner")

@@ -6,12 +6,11 @@ of them), and a per-segment search needs that for every segment.  Here all
 (group, subset) models of a round are fitted together by Newton's method:
 
 * one pass over the cached rows per Newton iteration; a ``mapInArrow`` task
-  turns each Arrow batch into per-model partial sums (log-likelihood,
-  gradient, Hessian upper triangle on train rows; row count, squared error
-  and log loss on every scored period) and emits them in long form;
-* Spark sums them with ``groupBy(task, pos)`` (partial aggregation on the
-  map side), and the driver receives only those sums, a few numbers per
-  model, never rows;
+  reduces its rows to partial sums per model (log-likelihood, gradient,
+  Hessian upper triangle on train rows; row count, squared error and log
+  loss on every scored period), one array each;
+* the arrays of P partitions are added up in about sqrt(P) further tasks, and
+  theirs on the driver, which so receives a few numbers per model, never rows;
 * the driver solves one small linear system per model and sends the new
   coefficients into the next pass.  Models that converged leave the batch.
 
@@ -24,6 +23,7 @@ depend on how collinear columns share their weight.
 
 from __future__ import annotations
 
+import logging
 import math
 import sys
 from collections.abc import Sequence
@@ -40,6 +40,8 @@ from pyspark.sql import functions as F
 # package, whatever the deployment.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+log = logging.getLogger(__name__)
+
 GROUP_COL = "_grp"
 ROLES_COL = "_roles"
 LABEL_COL = "_y"
@@ -47,7 +49,7 @@ LABEL_COL = "_y"
 # Probabilities are clipped to this range inside the log loss.
 LOG_LOSS_EPS = 1e-15
 
-_STATS_SCHEMA = "task int, pos int, val double"
+_STATS_SCHEMA = "task int, sums array<double>"
 
 
 @dataclass(frozen=True)
@@ -179,21 +181,32 @@ def _partial_sums(spec: dict):
                         out[base + 3 * b] += m.sum()
                         out[base + 3 * b + 1] += float(sq @ m)
                         out[base + 3 * b + 2] += float(ll @ m)
-        ids, pos, vals = [], [], []
-        for t, out in enumerate(acc):
-            if out is None:
-                continue
-            ids.append(np.full(out.shape[0], t, dtype=np.int32))
-            pos.append(np.arange(out.shape[0], dtype=np.int32))
-            vals.append(out)
-        if ids:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(ids)), pa.array(np.concatenate(pos)),
-                 pa.array(np.concatenate(vals))], names=["task", "pos", "val"])
+        yield _sums_batch({t: out for t, out in enumerate(acc) if out is not None})
 
     return run
 
 
+def _sums_batch(sums: dict[int, np.ndarray]) -> pa.RecordBatch:
+    """One row per model with all its partial sums."""
+    return pa.RecordBatch.from_arrays(
+        [pa.array(sums, type=pa.int32()), pa.array(sums.values(), type=pa.list_(pa.float64()))],
+        names=["task", "sums"])
+
+
+def _add_up(batches) -> dict[int, np.ndarray]:
+    """Add the partial sums of each model over Arrow batches."""
+    total: dict[int, np.ndarray] = {}
+    for rb in batches:
+        for task, sums in zip(rb.column(0).to_pylist(), rb.column(1)):
+            own = sums.values.to_numpy()
+            total[task] = total[task] + own if task in total else own.copy()
+    return total
+
+
+def _merged(batches):
+    yield _sums_batch(_add_up(batches))
+
+
 class BatchLogistic:
     """Fit and score many (group, subset) logistic models over shared rows.
 
@@ -203,19 +216,14 @@ class BatchLogistic:
     """
 
     def __init__(self, rows: DataFrame, candidates: Sequence[str], n_roles: int = 3,
-                 tol: float = 1e-9, ll_rtol: float = 1e-14, max_iter: int = 30,
-                 direct_partitions: int = 32):
+                 tol: float = 1e-9, flat: float = 1e-15):
         self.rows = rows
         self.candidates = list(candidates)
         self.n_roles = n_roles
         self.tol = tol
-        self.ll_rtol = ll_rtol
-        self.max_iter = max_iter
+        self.flat = flat
         self._scaling: dict[int, GroupScaling] | None = None
         self._partitions: int | None = None
-        # Up to this many input partitions, partial sums are added on the
-        # driver; beyond it Spark adds them in a distributed aggregation.
-        self.direct_partitions = direct_partitions
         self.passes = 0
 
     # -- standardization -------------------------------------------------
@@ -263,34 +271,14 @@ class BatchLogistic:
         data = data.select(GROUP_COL, ROLES_COL, LABEL_COL,
                            *[F.col(self.candidates[c]) for c in used])
         partials = data.mapInArrow(_partial_sums(spec), _STATS_SCHEMA)
-        if self._n_partitions() <= self.direct_partitions:
-            # Few partitions: their partial sums (one block per partition,
-            # bounded by partitions x models) come straight back and are
-            # added here, saving a shuffle stage per pass.
-            sums = partials.toArrow()
-        else:
-            sums = partials.groupBy("task", "pos").agg(F.sum("val").alias("val")).toArrow()
+        tasks_between = math.isqrt(self._n_partitions() - 1) + 1
+        sums = partials.repartition(tasks_between).mapInArrow(_merged, _STATS_SCHEMA).toArrow()
         self.passes += 1
-        task = sums.column("task").to_numpy()
-        pos = sums.column("pos").to_numpy()
-        val = sums.column("val").to_numpy()
-        out: dict[int, np.ndarray] = {}
-        order = np.argsort(task, kind="stable")
-        task, pos, val = task[order], pos[order], val[order]
-        bounds = np.flatnonzero(np.diff(task)) + 1
-        for t_pos, p_part, v_part in zip(np.split(task, bounds), np.split(pos, bounds), np.split(val, bounds)):
-            if not len(t_pos):
-                continue
-            t = int(t_pos[0])
-            k = len(tasks[t][1]) + 1
-            vec = np.zeros(_stat_len(k, self.n_roles))
-            np.add.at(vec, p_part, v_part)
-            out[t] = vec
-        return out
+        return _add_up(sums.to_batches())
 
     def _n_partitions(self) -> int:
         if self._partitions is None:
-            self._partitions = self.rows.rdd.getNumPartitions()
+            self._partitions = max(1, self.rows.rdd.getNumPartitions())
         return self._partitions
 
     # -- Newton driver ---------------------------------------------------
@@ -340,11 +328,12 @@ class BatchLogistic:
                         step = np.linalg.lstsq(h, grad, rcond=1e-12)[0]
                         st["step"] = step
                         # Converged when the Newton step is negligible, or when
-                        # the likelihood has stopped moving: under (quasi-)
-                        # separation the coefficients of a separating column
-                        # grow forever while the fit, and so the score, settle.
-                        flat = (gain < self.ll_rtol * abs(ll)
-                                and float(grad @ step) < self.ll_rtol * abs(ll))
+                        # neither the last nor the next step moves the mean
+                        # likelihood of a row: under (quasi-)separation the
+                        # coefficients of a separating column grow forever, but
+                        # each step gains a fixed factor less, so fits end.
+                        limit = self.flat * vec[1]
+                        flat = gain < limit and float(grad @ step) < limit
                         done = (not np.all(np.isfinite(step))) or np.max(np.abs(step)) < self.tol or flat
                         if not done:
                             st["w"] = st["acc"] + step
@@ -354,10 +343,10 @@ class BatchLogistic:
                         st["w"] = st["acc"] + st["step"]
                         done = st["halvings"] > 40
                     st["converged"] = done and st["halvings"] <= 40 and vec is not None
-                if not done and st["iters"] >= self.max_iter:
-                    done = True
-                    st["converged"] = False
                 if done:
+                    if not st["converged"]:
+                        log.warning("the fit on columns %s of group %s did not converge",
+                                    [self.candidates[c] for c in tasks[i].cols], tasks[i].group)
                     results[i] = self._result(tasks[i], st, scaling[tasks[i].group])
                 else:
                     still.append(i)

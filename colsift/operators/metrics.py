@@ -36,7 +36,7 @@ def evaluate(df: DataFrame, prob_col: str = "probability", label_col: str = "clo
 
 
 def rank_auc(df: DataFrame, prob_col: str = "probability", label_col: str = "closed_flag",
-             n_ranges: int = 1024) -> DataFrame:
+             range_rows: int = 100_000) -> DataFrame:
     """One row: n_pos, n_neg and the exact AUC (ties count one half).
 
     AUC = sum over distinct probabilities v of pos(v) * (neg below v +
@@ -46,7 +46,9 @@ def rank_auc(df: DataFrame, prob_col: str = "probability", label_col: str = "clo
     dist = (df.groupBy(F.col(prob_col).alias("v"))
               .agg(F.count(F.when(y == 1, F.lit(1))).alias("pos"),
                    F.count(F.when(y == 0, F.lit(1))).alias("neg")))
-    cuts = sorted(set(dist.approxQuantile("v", [i / n_ranges for i in range(1, n_ranges)], 0.001)))
+    dist = dist.persist()
+    n_ranges = dist.count() // range_rows + 2
+    cuts = sorted(set(dist.approxQuantile("v", [i / n_ranges for i in range(1, n_ranges)], 0.1 / n_ranges))) or [0.5]
     splits = [-float("inf")] + [float(c) for c in cuts] + [float("inf")]
     ranged = Bucketizer(splits=splits, inputCol="v", outputCol="r",
                         handleInvalid="keep").transform(dist)
@@ -58,7 +60,7 @@ def rank_auc(df: DataFrame, prob_col: str = "probability", label_col: str = "clo
     w = Window.partitionBy("r").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
     inner = ranged.withColumn("neg_below_in_range", F.coalesce(F.sum("neg").over(w), F.lit(0)))
     joined = inner.join(F.broadcast(below.select("r", "neg_before_range")), "r")
-    u = F.col("pos") * (F.col("neg_before_range") + F.col("neg_below_in_range") + F.col("neg") / 2.0)
+    u = F.col("pos").cast("double") * (F.col("neg_before_range") + F.col("neg_below_in_range") + F.col("neg") / 2.0)
     agg = joined.agg(F.sum("pos").cast("bigint").alias("n_pos"),
                      F.sum("neg").cast("bigint").alias("n_neg"),
                      F.sum(u).alias("u"))
@@ -66,7 +68,7 @@ def rank_auc(df: DataFrame, prob_col: str = "probability", label_col: str = "clo
         F.coalesce("n_pos", F.lit(0)).cast("bigint").alias("n_pos"),
         F.coalesce("n_neg", F.lit(0)).cast("bigint").alias("n_neg"),
         F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0),
-               F.col("u") / (F.col("n_pos") * F.col("n_neg"))).alias("auc"))
+               F.col("u") / (F.col("n_pos").cast("double") * F.col("n_neg"))).alias("auc"))
 
 
 def calibration_bands(df: DataFrame, prob_col: str = "probability", label_col: str = "closed_flag",

@@ -108,7 +108,7 @@ def drop_incomplete(df: DataFrame, candidates: Sequence[str],
     return df.where(complete_rows_condition(candidates, label_col))
 
 
-def predicate_problems(df: DataFrame, text: str, max_unknown: int = 100) -> tuple[bool, list[str]]:
+def predicate_problems(df: DataFrame, text: str) -> tuple[bool, list[str]]:
     """Whether ``text`` is a boolean SQL expression over ``df``, and its unknown names.
 
     Unknown names are found by Spark's own analyzer: each unresolved column
@@ -120,7 +120,7 @@ def predicate_problems(df: DataFrame, text: str, max_unknown: int = 100) -> tupl
         return False, []
     unknown: list[str] = []
     probe = df.limit(0)
-    for _ in range(max_unknown):
+    while True:
         try:
             field = probe.select(expr.alias("_p")).schema["_p"]
             return isinstance(field.dataType, BooleanType), unknown
@@ -136,7 +136,6 @@ def predicate_problems(df: DataFrame, text: str, max_unknown: int = 100) -> tupl
                 return False, unknown
             unknown.append(name)
             probe = probe.withColumn(name, F.lit(None))
-    return False, unknown
 
 
 def usable(df: DataFrame, rule: SegmentRule) -> bool:

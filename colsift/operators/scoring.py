@@ -8,10 +8,14 @@ neighbour from the fitted current subset, and caches every fit.
 from __future__ import annotations
 
 from collections.abc import Hashable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
+from pyspark.ml.evaluation import BinaryClassificationEvaluator, Evaluator
+from pyspark.sql import functions as F
 
-from colsift.operators.logistic import BatchLogistic, FitResult, FitTask
+from colsift.operators.logistic import (
+    GROUP_COL, LABEL_COL, ROLES_COL, BatchLogistic, FitResult, FitTask, probability)
 
 METRICS = ("brier", "log_loss")
 
@@ -35,6 +39,11 @@ def _warm_start(prev: FitResult | None, cols: Sequence[int]) -> tuple[float, ...
     return tuple([float(prev.coef_std[0])] + [float(have.get(c, 0.0)) for c in cols])
 
 
+def area_under_roc() -> BinaryClassificationEvaluator:
+    """The exact area under the ROC curve; ties count one half."""
+    return BinaryClassificationEvaluator(numBins=0)
+
+
 class SubsetScorer:
     """Score (group, subset) requests in one batch; lower is better."""
 
@@ -84,3 +93,41 @@ class SubsetScorer:
             value = metric_value(res, self.metric, self.role)
             out[key] = None if value is None or not np.isfinite(value) else float(value)
         return out
+
+
+class EvaluatorScorer(SubsetScorer):
+    """Score subsets by any Spark ML evaluator; lower is better here too.
+
+    The models of a round are fitted together as usual.  The evaluator then
+    sees each one's scored rows with the columns ``label``, ``probability``,
+    ``rawPrediction`` (the probability again) and ``prediction`` (0 or 1).  Values of
+    which larger is better are negated.
+    """
+
+    def __init__(self, batch: BatchLogistic, evaluator: Evaluator, parallel: int = 8, **kw):
+        super().__init__(batch, **kw)
+        self.evaluator = evaluator
+        self.parallel = parallel
+        self.values: dict[tuple[int, frozenset], float | None] = {}
+
+    def _value(self, key: tuple[int, frozenset]) -> float | None:
+        fit = self.fits[key]
+        if not fit.ok or not fit.period_n[self.role]:
+            return None
+        names = [self.batch.candidates[c] for c in fit.task.cols]
+        chance = probability(fit.intercept, fit.coefficients, names)
+        rows = (self.batch.rows
+                .where((F.col(GROUP_COL) == key[0]) & (F.col(ROLES_COL).bitwiseAND(1 << self.role) > 0))
+                .select(F.col(LABEL_COL).alias("label"), chance.alias("probability"))
+                .withColumn("rawPrediction", F.col("probability"))
+                .withColumn("prediction", (F.col("probability") >= 0.5).cast("double")))
+        value = self.evaluator.evaluate(rows)
+        return -value if self.evaluator.isLargerBetter() else value
+
+    def __call__(self, requests):
+        self.fit(requests)
+        new = list({self._key(g, s) for g, s, _ in requests} - self.values.keys())
+        with ThreadPoolExecutor(self.parallel) as pool:
+            self.values.update(zip(new, pool.map(self._value, new)))
+        found = {(g, s): self.values[self._key(g, s)] for g, s, _ in requests}
+        return {k: None if v is None or not np.isfinite(v) else float(v) for k, v in found.items()}

@@ -205,8 +205,8 @@ def score_subsets_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
         usable = []
         for g in range(len(rules)):
             n_tr, pos = data.count(TRAIN, g)
-            n_te, _ = data.count(TEST, g)
-            if n_tr and n_te and 0 < pos < n_tr:
+            n_te, pos_te = data.count(TEST, g)
+            if 0 < pos < n_tr and 0 < pos_te < n_te:
                 usable.append(g)
         tasks = [FitTask(g, s) for g in usable for s in subsets]
         fits = dict(zip([(t.group, t.cols) for t in tasks], data.batch().fit(tasks))) if tasks else {}
@@ -218,6 +218,26 @@ def score_subsets_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "segment_name string, feature string, score double")
 
 
+SCORE_TOLERANCE = SearchSettings.tie_tol
+
+
+def ranks(scores: Sequence[float | None]) -> list[int]:
+    """Ranks from 1, lowest score first.
+
+    Scores within 1e-9 of the lowest left are equal and keep their order, so
+    rounding noise cannot swap them.  Missing scores come last.
+    """
+    left = sorted((s, i) for i, s in enumerate(scores) if s is not None)
+    order: list[int] = []
+    while left:
+        tied = [i for s, i in left if s <= left[0][0] + SCORE_TOLERANCE]
+        order += sorted(tied)
+        left = left[len(tied):]
+    order += [i for i, s in enumerate(scores) if s is None]
+    place = {i: r for r, i in enumerate(order, 1)}
+    return [place[i] for i in range(len(scores))]
+
+
 def univariate_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candidate alone against the intercept-only model, ranked by gain."""
     with standard_data(spark, data_dir) as data:
@@ -227,9 +247,8 @@ def univariate_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     base = scores[0]
     gains = [(cands[i], scores[i + 1], None if scores[i + 1] is None else base - scores[i + 1], i)
              for i in range(d)]
-    order = sorted(gains, key=lambda g: (g[2] is None, -(g[2] or 0.0), g[3]))
-    rank = {g[0]: r + 1 for r, g in enumerate(order)}
-    return spark.createDataFrame([(c, s, g, rank[c]) for c, s, g, _ in gains],
+    rank = ranks(scores[1:])
+    return spark.createDataFrame([(c, s, g, rank[i]) for c, s, g, i in gains],
                                  "candidate string, score double, gain double, rank int")
 
 
@@ -241,8 +260,7 @@ def exhaustive_subset_scores(spark: SparkSession, data_dir: str,
         masks = list(range(1 << len(candidates)))
         subsets = [tuple(idx[i] for i in range(len(candidates)) if m >> i & 1) for m in masks]
         scores = _score_many(data, subsets)
-    order = sorted(masks, key=lambda m: (scores[m] is None, scores[m] or 0.0, m))
-    rank = {m: r + 1 for r, m in enumerate(order)}
+    rank = ranks(scores)
     rows = [(m, [candidates[i] for i in range(len(candidates)) if m >> i & 1], scores[m], rank[m])
             for m in masks]
     return spark.createDataFrame(rows, "mask int, features array<string>, score double, rank int")
@@ -275,7 +293,6 @@ def rank_neighbours(spark: SparkSession, data_dir: str, run_name: str = "arm_war
         sc = sc if sc is not None and sc == sc and abs(sc) != float("inf") else None
         scored.append((run.candidates[i], "drop" if i in current else "add", sc,
                        None if sc is None or cur is None else sc - cur, i))
-    order = sorted(scored, key=lambda t: (t[2] is None, t[2] or 0.0, t[4]))
-    rank = {t[0]: r + 1 for r, t in enumerate(order)}
-    return spark.createDataFrame([(f, a, sc, dl, rank[f]) for f, a, sc, dl, _ in scored],
+    rank = ranks([sc for _, _, sc, _, _ in scored])
+    return spark.createDataFrame([(f, a, sc, dl, r) for (f, a, sc, dl, _), r in zip(scored, rank)],
                                  "feature string, action string, score double, delta double, rank int")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from colsift.operators.logistic import GROUP_COL, LABEL_COL as MODEL_LABEL, ROLES_COL, BatchLogistic
 from colsift.operators.prepare import (
-    DATE_COL, ENTITY_COL, LABEL_COL, LOAD_TS_COL, complete_rows_condition, filter_segment,
+    DATE_COL, LABEL_COL, complete_rows_condition, filter_segment,
     in_period, tag_segments, usable)
 from colsift.operators.scoring import ROLE_NAMES
 from colsift.sources.config import (
@@ -44,7 +44,11 @@ def panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def settings_problems(run: RunConfig, columns: Sequence[str],
                       segment_names: set[str] | None = None) -> list[str]:
-    """Problems visible from the settings alone (no data pass)."""
+    """Problems visible from the settings alone (no data pass).
+
+    A backtest period with only one date set is left out of the run, so it is
+    no problem here.
+    """
     problems = []
     have = set(columns)
     if not run.candidates:
@@ -63,8 +67,7 @@ def settings_problems(run: RunConfig, columns: Sequence[str],
         problems.append("bad_period:train")
     if run.test.start > run.test.end:
         problems.append("bad_period:test")
-    b0, b1 = run.backtest_raw
-    if (b0 is None) != (b1 is None) or (b0 is not None and b0 > b1):
+    if run.backtest is not None and run.backtest.start > run.backtest.end:
         problems.append("bad_period:backtest")
     if run.train.overlap_days(run.test) > 0 and not run.allow_overlap:
         problems.append("overlap")
@@ -115,7 +118,9 @@ class ModelData:
         self.release()
 
 
-def _count(data: ModelData) -> None:
+def cached_with_counts(data: ModelData) -> ModelData:
+    """Cache the model rows, spread evenly over the tasks, and count them from the cache."""
+    data.rows = data.rows.hint("rebalance").cache()
     rows = (data.rows.groupBy(GROUP_COL, ROLES_COL)
                 .agg(F.count(F.lit(1)).alias("n"), F.sum(MODEL_LABEL).alias("pos")).collect())
     counts: dict[tuple[int, int], list[int]] = {}
@@ -126,24 +131,25 @@ def _count(data: ModelData) -> None:
                 c[0] += r["n"]
                 c[1] += int(r["pos"] or 0)
     data.counts = {k: (v[0], v[1]) for k, v in counts.items()}
+    return data
 
 
 def model_data(spark: SparkSession, prepared: DataFrame, candidates: Sequence[str],
                periods: dict[str, Period], prefix: str, stage: bool = True,
-               group_col: str | None = None) -> ModelData:
+               group_col: str | None = None, date_col: str = DATE_COL) -> ModelData:
     """Stage each period of ``prepared`` and cache the union as model rows.
 
     ``prepared`` holds complete rows; ``group_col`` (an int column) keys
     independent models, such as one per segment.
     """
-    keep = [DATE_COL, LABEL_COL, *candidates] + ([group_col] if group_col else [])
+    keep = [date_col, LABEL_COL, *candidates] + ([group_col] if group_col else [])
     keep = list(dict.fromkeys(keep))
     parts, staged = [], []
-    sets = {name: prepared.where(in_period(periods[name])).select(*keep)
+    sets = {name: prepared.where(in_period(periods[name], date_col)).select(*keep)
             for name in ROLE_NAMES if name in periods}
     try:
         if stage:
-            tables = stage_many(spark, sets, prefix)
+            tables = stage_many(spark, sets, prefix, partition_col=date_col)
             staged = list(tables.values())
             sets = {name: t.read() for name, t in tables.items()}
         for bit, name in enumerate(ROLE_NAMES):
@@ -157,31 +163,13 @@ def model_data(spark: SparkSession, prepared: DataFrame, candidates: Sequence[st
             F.col(ROLES_COL).cast("int").alias(ROLES_COL),
             F.col(LABEL_COL).cast("double").alias(MODEL_LABEL),
             *[F.col(c).cast("double").alias(c) for c in candidates])
-        data = ModelData(rows, list(candidates), dict(periods), staged)
-        _count(data)
-        data.rows = _sized(rows, sum(n for (_, role), (n, _) in data.counts.items())).cache()
-        return data
+        return cached_with_counts(ModelData(rows, list(candidates), dict(periods), staged))
     except BaseException:
         for t in staged:
             t.release()
         raise
 
 
-# Rows per cached partition of model rows.  Each Newton pass runs one task
-# per partition, so tiny partitions cost scheduling and huge ones memory.
-ROWS_PER_PARTITION = 2_000_000
-
-
-def _sized(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Coalesce (no shuffle) to about ``ROWS_PER_PARTITION`` rows per partition,
-    keeping at least one partition per core."""
-    spark = rows.sparkSession
-    target = max(spark.sparkContext.defaultParallelism, -(-n_rows // ROWS_PER_PARTITION))
-    if rows.rdd.getNumPartitions() > target:
-        return rows.coalesce(target)
-    return rows
-
-
 def standard_candidates(spark: SparkSession, data_dir: str) -> list[str]:
     return list(load_run(spark, data_dir, STANDARD_RUN).candidates)
 
@@ -204,7 +192,7 @@ def _rule(spark: SparkSession, data_dir: str, name: str) -> SegmentRule:
 
 
 def run_data(spark: SparkSession, data_dir: str, run: RunConfig,
-             source: DataFrame | None = None, stage: bool = True) -> ModelData:
+             source: DataFrame | None = None, stage: bool = True, date_col: str = DATE_COL) -> ModelData:
     """Validate a run, then stage and cache its model rows.
 
     Raises ``RunRejected`` for unknown or miscased candidates, pinned or
@@ -222,7 +210,7 @@ def run_data(spark: SparkSession, data_dir: str, run: RunConfig,
         raise RunRejected(f"run {run.run_name}: " + ", ".join(problems))
     periods = run.periods()
     prepared = complete_rows(df, rules[run.segment_name], run.candidates, periods)
-    data = model_data(spark, prepared, run.candidates, periods, run.run_name, stage=stage)
+    data = model_data(spark, prepared, run.candidates, periods, run.run_name, stage=stage, date_col=date_col)
     try:
         check_counts(data, run.run_name)
     except BaseException:
@@ -255,6 +243,3 @@ def segment_data(spark: SparkSession, data_dir: str, candidates: Sequence[str],
     tagged = tag_segments(prepared, rules, index_col="_segment")
     return model_data(spark, tagged, candidates, periods, "segments", stage=stage,
                       group_col="_segment"), rules
-
-
-KEY_OUTPUT = (ENTITY_COL, DATE_COL, LOAD_TS_COL)

@@ -14,12 +14,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colsift.functions.columns import all_finite, is_binary_label, month_start, utc_date
+from colsift.operators.joins import inner_join
 from colsift.operators.prepare import (
     DATE_COL, ENTITY_COL, KEY_COLS, LABEL_COL, LOAD_TS_COL, in_period, predicate, predicate_problems,
     tag_segments, usable)
+from colsift.plans.extracts import clean_csv_extract
 from colsift.plans.prepared import STANDARD_RUN, complete_rows, panel, settings_problems
 from colsift.sources.config import (
-    SEGMENT_RULES, RunConfig, SegmentRule, collect_small, load_registry, load_run, load_runs,
+    FEATURE_EXTRACT_CSV, SEGMENT_RULES, RunConfig, SegmentRule, collect_small, load_registry, load_run, load_runs,
     load_segment_rules, read_table)
 
 FULL_RUN = "gov15_clean_full"
@@ -338,37 +340,47 @@ def validate_segment_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_run_settings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Problems of every configured run, settings and data checks in one scan."""
+    """Problems of every configured run, from its settings and from its rows.
+
+    Runs on panel columns alone are counted in one scan.  Those that also name
+    partner columns are counted on the panel joined with the cleaned extract.
+    A segment whose predicate cannot be used has no rows.
+    """
     df = panel(spark, data_dir)
-    side_cols = [c for c in read_table(spark, data_dir, "feature_extract_csv").columns
-                 if c not in KEY_COLS]
-    known = set(df.columns) | set(side_cols)
+    side = clean_csv_extract(spark, data_dir).valid
+    extra = set(read_table(spark, data_dir, FEATURE_EXTRACT_CSV).columns) - set(KEY_COLS)
+    known = set(df.columns) | extra
     rules = {r.name: r for r in load_segment_rules(spark, data_dir)}
+    runs = list(load_runs(spark, data_dir).values())
     problems: list[tuple[str, str]] = []
-    checks, aggs = [], []
-    for i, run in enumerate(load_runs(spark, data_dir).values()):
-        for p in settings_problems(run, list(known), set(rules)):
-            problems.append((run.run_name, p))
-        if run.segment_name not in rules:
-            continue
-        usable = [c for c in dict.fromkeys(run.candidates) if c in df.columns]
-        base = (F.coalesce(predicate(rules[run.segment_name]), F.lit(False))
-                & all_finite(usable) & is_binary_label(LABEL_COL))
-        tr = base & in_period(run.train)
-        aggs += [F.count_if(tr).alias(f"tr{i}"), F.count_if(tr & (F.col(LABEL_COL) == 1)).alias(f"pos{i}"),
-                 F.count_if(base & in_period(run.test)).alias(f"te{i}")]
-        checks.append((i, run.run_name))
-    if aggs:
-        row = df.agg(*aggs).first()
-        for i, name in checks:
-            if row[f"tr{i}"] == 0:
-                problems.append((name, "empty_train"))
-            elif row[f"pos{i}"] in (0, row[f"tr{i}"]):
-                problems.append((name, "one_class_train"))
-            if row[f"te{i}"] == 0:
-                problems.append((name, "empty_test"))
-    problems = list(dict.fromkeys(problems))
-    return spark.createDataFrame(problems, "run_name string, problem string")
+    for run in runs:
+        problems += [(run.run_name, p) for p in settings_problems(run, list(known), set(rules))]
+        if run.backtest_raw.count(None) == 1:
+            problems.append((run.run_name, "bad_period:backtest"))
+
+    joined = inner_join(df, side, list(KEY_COLS))
+    checked = [run for run in runs if run.segment_name in rules]
+    for rows, own in ((df, [r for r in checked if not extra & set(r.candidates)]),
+                      (joined, [r for r in checked if extra & set(r.candidates)])):
+        aggs = []
+        for i, run in enumerate(own):
+            rule = rules[run.segment_name]
+            base = ((F.coalesce(predicate(rule), F.lit(False)) if usable(df, rule) else F.lit(False))
+                    & all_finite([c for c in dict.fromkeys(run.candidates) if c in rows.columns])
+                    & is_binary_label(LABEL_COL))
+            train = base & in_period(run.train)
+            aggs += [F.count_if(train).alias(f"train{i}"),
+                     F.count_if(train & (F.col(LABEL_COL) == 1)).alias(f"closed{i}"),
+                     F.count_if(base & in_period(run.test)).alias(f"test{i}")]
+        counts = rows.agg(*aggs).first() if aggs else None
+        for i, run in enumerate(own):
+            if counts[f"train{i}"] == 0:
+                problems.append((run.run_name, "empty_train"))
+            elif counts[f"closed{i}"] in (0, counts[f"train{i}"]):
+                problems.append((run.run_name, "one_class_train"))
+            if counts[f"test{i}"] == 0:
+                problems.append((run.run_name, "empty_test"))
+    return spark.createDataFrame(list(dict.fromkeys(problems)), "run_name string, problem string")
 
 
 def registry_feature_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,10 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from colsift.operators import prepare as prep
-from colsift.operators.joins import inner_join
 from colsift.operators.prepare import DATE_COL, ENTITY_COL, KEY_COLS, LABEL_COL, LOAD_TS_COL
 from colsift.plans.prepared import (
     STANDARD_SEGMENT, STANDARD_TRAIN, STANDARD_RUN, _rule, complete_rows, panel)
@@ -132,33 +131,40 @@ def stage_run(spark: SparkSession, data_dir: str, run_name: str,
 
     ``source`` replaces the panel, for example the panel as of an earlier load time.
     """
-    from colsift.sources.snapshots import stage_many
+    from colsift.sources.snapshots import set_as_of, stage_many
     rows, periods = _run_rows(spark, data_dir, run_name, source)
     sets = {name: rows.where(prep.in_period(period)) for name, period in periods.items()}
-    return stage_many(spark, sets, f"run_{run_name}",
-                      names={name: f"run_{_slug(run_name)}_{name}" for name in sets})
+    newest = (panel(spark, data_dir) if source is None else source).agg(F.max(LOAD_TS_COL)).first()[0]
+    tables = stage_many(spark, sets, f"run_{run_name}",
+                        names={name: f"run_{_slug(run_name)}_{name}" for name in sets})
+    if newest is not None:
+        for table in tables.values():
+            set_as_of(spark, table.name, newest)
+    return tables
 
 
 def refresh_run_snapshots(spark: SparkSession, data_dir: str, run_name: str,
-                          tables: dict[str, StagedTable], as_of) -> dict[str, int]:
-    """Bring a run's staged tables up to date after rows loaded since ``as_of``.
-
-    Only dates holding rows loaded after ``as_of`` are rewritten, from the
-    current panel; other partitions stay untouched.  The latest load time
-    seen becomes each table's new as-of mark, so a second refresh with it
-    changes nothing.  Returns the number of rewritten dates per period.
+                          tables: dict[str, StagedTable]) -> dict[str, int]:
+    """Bring a run's staged tables up to date with rows loaded since they were staged.
+
+    Each table notes the latest load time it holds.  Only dates with rows
+    loaded after it are rewritten, from the current panel; other partitions
+    stay untouched.  The latest load time seen becomes the new mark, so a
+    second refresh changes nothing.  Returns the number of rewritten dates
+    per period.
     """
-    from colsift.sources.snapshots import refresh_partitions, set_as_of
+    from colsift.sources.snapshots import get_as_of, refresh_partitions, set_as_of
     rows, periods = _run_rows(spark, data_dir, run_name)
     df = panel(spark, data_dir)
-    fresh = df.where(F.col(LOAD_TS_COL) > F.lit(as_of))
     changed = {}
     for name, period in periods.items():
+        as_of = get_as_of(spark, tables[name].name)
+        fresh = df if as_of is None else df.where(F.col(LOAD_TS_COL) > F.lit(as_of))
         dates = fresh.where(prep.in_period(period)).select(DATE_COL).distinct()
         changed[name] = refresh_partitions(spark, tables[name].name,
                                            rows.where(prep.in_period(period)), dates)
     newest = df.agg(F.max(LOAD_TS_COL)).first()[0]
-    for t in tables.values():
+    for t in tables.values() if newest is not None else ():
         set_as_of(spark, t.name, newest)
     return changed
 
@@ -194,15 +200,14 @@ def stage_run_snapshots(spark: SparkSession, data_dir: str, run_name: str = STAN
 def dedupe_latest_load(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """The panel reduced to each key's latest load, exact repeats collapsed.
 
-    The latest load per key is a partial aggregation; the panel meets it in a
-    skew-aware join (hot keys are salted), and exact repeats collapse in a
-    distinct whose map side already merges them.  The result is written as a
-    date-partitioned table.
+    One shuffle by key serves both steps: the latest load is a window over the
+    key, and exact repeats, which share a key, collapse where they are.  The
+    result is written as a date-partitioned table.
     """
     from colsift.sources.snapshots import stage_database, unique_table_name, write_partitioned
     df = panel(spark, data_dir)
-    latest = df.groupBy(*KEY_COLS).agg(F.max(LOAD_TS_COL).alias(LOAD_TS_COL))
-    kept = inner_join(df, latest, [*KEY_COLS, LOAD_TS_COL]).distinct()
+    latest = F.max(LOAD_TS_COL).over(Window.partitionBy(*KEY_COLS))
+    kept = df.withColumn("_latest", latest).where(F.col(LOAD_TS_COL) == F.col("_latest")).drop("_latest").distinct()
     name = table or f"{stage_database(spark)}.{unique_table_name('panel_latest_load')}"
     write_partitioned(kept, name)
     return spark.table(name).select(ENTITY_COL, DATE_COL, LOAD_TS_COL, "creditscore", "dti", LABEL_COL)

@@ -13,14 +13,16 @@ import hashlib
 import json
 from collections.abc import Hashable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
+from pyspark.ml.evaluation import Evaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colsift.operators.joins import inner_join
 from colsift.operators.logistic import FitTask
-from colsift.operators.prepare import KEY_COLS
-from colsift.operators.scoring import ROLE_NAMES, SubsetScorer
+from colsift.operators.prepare import DATE_COL, ENTITY_COL, KEY_COLS, LABEL_COL
+from colsift.operators.scoring import ROLE_NAMES, EvaluatorScorer, SubsetScorer, area_under_roc
 from colsift.operators.search import SearchResult, SearchSettings, run_searches
 from colsift.plans.prepared import (
     STANDARD_RUN, STANDARD_SEGMENT, STANDARD_TEST, STANDARD_TRAIN, RunRejected, check_counts,
@@ -28,7 +30,7 @@ from colsift.plans.prepared import (
 from colsift.session import checkpoint_root
 from colsift.sources.config import (
     RunConfig, latest_model, load_registry, load_run, load_runs, load_segment_rules)
-from colsift.sources.results import write_failure, write_results_json
+from colsift.sources.results import is_complete, next_version, write_failure, write_results_json
 
 TRACE_SCHEMA = "step int, features array<string>, n_features int, score double"
 RUN_TRACE_SCHEMA = "run_name string, " + TRACE_SCHEMA
@@ -106,32 +108,57 @@ class SearchState:
         df = self.spark.createDataFrame([(rnd, f, s, trace_step) for f, s in rows], self.SCHEMA)
         df.coalesce(1).write.parquet(f"{self.folder}/rounds/round={rnd}-{unique_suffix()}")
 
-    def published(self) -> bool:
-        return bool(self._done_folders("published"))
+    def publish_once(self, trace: DataFrame, root: str, name: str) -> int:
+        """Publish the trace unless an earlier attempt did, also one that was stopped.
 
-    def mark_published(self, version: int) -> None:
+        The version is noted before it is written.  After a stop, a noted
+        version that is complete counts as published.
+        """
         from colsift.session import unique_suffix
+        for folder in self._done_folders("versions"):
+            version = self.spark.read.schema("version int").parquet(folder).first()[0]
+            if is_complete(self.spark, root, name, version):
+                return version
+        version = next_version(self.spark, root, name)
         self.spark.createDataFrame([(version,)], "version int").coalesce(1).write.parquet(
-            f"{self.folder}/published/v-{unique_suffix()}")
+            f"{self.folder}/versions/v-{unique_suffix()}")
+        return write_results_json(self.spark, trace, root, name)
 
 
-def state_folder(spark: SparkSession, run: RunConfig, metric: str, data_key: str) -> str:
-    """A per-run folder keyed by a fingerprint of everything that shapes the search."""
-    blob = json.dumps([repr(run), metric, data_key], default=str).encode()
+def input_identity(df: DataFrame) -> str:
+    """Changes when any file behind ``df`` is added, removed or rewritten."""
+    files = df.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    count, total = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()
+    return f"{count}:{total}"
+
+
+def state_folder(spark: SparkSession, data_dir: str, run: RunConfig, metric: str) -> str:
+    """A per-run folder keyed by everything that shapes the search.
+
+    That is the run's settings, its segment's predicate and the panel's files,
+    so a changed rule or changed rows start a fresh search.  It lies under
+    ``spark.checkpoint.dir``, the only folder a restarted application finds again.
+    """
+    if not spark.conf.get("spark.checkpoint.dir", None):
+        raise RuntimeError("a resumable search needs spark.checkpoint.dir, which outlives the application")
+    predicates = [r.predicate for r in load_segment_rules(spark, data_dir) if r.name == run.segment_name]
+    blob = json.dumps([repr(run), metric, predicates, input_identity(panel(spark, data_dir))], default=str).encode()
     return f"{checkpoint_root(spark)}/colsift_search/{run.run_name}-{hashlib.md5(blob).hexdigest()[:12]}"
 
 
 def run_selection(spark: SparkSession, data_dir: str, run: RunConfig, metric: str = "brier",
                   source: DataFrame | None = None, output_root: str | None = None,
-                  publish: bool = True, resumable: bool = False,
+                  publish: bool = True, resumable: bool = False, stage: bool = True,
+                  evaluator: Evaluator | None = None, date_col: str = DATE_COL,
                   trace_name: str | None = None) -> SelectionOutcome:
     """Run one configured selection end to end (see the module docstring)."""
     output_root = output_root or results_root(spark)
-    state = SearchState(spark, state_folder(spark, run, metric, data_dir)) if resumable else None
+    state = SearchState(spark, state_folder(spark, data_dir, run, metric)) if resumable else None
     try:
-        with run_data(spark, data_dir, run, source=source) as data:
+        with run_data(spark, data_dir, run, source=source, stage=stage, date_col=date_col) as data:
             settings = settings_of(run)
-            scorer = SubsetScorer(data.batch(), metric=metric)
+            scorer = (EvaluatorScorer(data.batch(), evaluator) if evaluator
+                      else SubsetScorer(data.batch(), metric=metric))
             replay = {0: state.load(settings)} if state else None
 
             def persist(_g, rnd, new_rows, trace):
@@ -145,11 +172,9 @@ def run_selection(spark: SparkSession, data_dir: str, run: RunConfig, metric: st
             if result.error:
                 raise RunRejected(f"run {run.run_name}: {result.error}")
         outcome = SelectionOutcome(run, result, scorer)
-        if publish and not (state is not None and state.published()):
-            outcome.version = write_results_json(spark, outcome.trace_df(spark), output_root,
-                                                 trace_name or run.run_name)
-            if state is not None:
-                state.mark_published(outcome.version)
+        if publish:
+            write = state.publish_once if state else partial(write_results_json, spark)
+            outcome.version = write(outcome.trace_df(spark), output_root, trace_name or run.run_name)
         return outcome
     except Exception as exc:
         if publish:
@@ -166,6 +191,26 @@ def variable_selection_run(spark: SparkSession, data_dir: str,
     return run_selection(spark, data_dir, run).trace_df(spark)
 
 
+def search_with_evaluator(spark: SparkSession, data_dir: str, run_name: str = STANDARD_RUN,
+                          evaluator: Evaluator | None = None) -> DataFrame:
+    """A configured search scored by the caller's evaluator, by default the area under the ROC curve."""
+    run = load_run(spark, data_dir, run_name)
+    return run_selection(spark, data_dir, run, evaluator=evaluator or area_under_roc()).trace_df(spark)
+
+
+def variable_selection_from_catalog(spark: SparkSession, data_dir: str, table: str, key_col: str, date_col: str,
+                                    label_col: str, run_name: str = STANDARD_RUN) -> DataFrame:
+    """A configured run on a catalog table whose key, date and label have names of their own.
+
+    Predicates and candidates use the table's names.  ``data_dir`` holds the
+    configuration tables.
+    """
+    rows = spark.table(table)
+    rows = rows.withColumns({ENTITY_COL: rows[key_col], DATE_COL: rows[date_col], LABEL_COL: rows[label_col]})
+    run = load_run(spark, data_dir, run_name)
+    return run_selection(spark, data_dir, run, source=rows, date_col=date_col).trace_df(spark)
+
+
 def standard_search_run(spark: SparkSession, data_dir: str) -> RunConfig:
     """The standard search: standard segment, periods and candidates, seed 7."""
     base = load_run(spark, data_dir, STANDARD_RUN)
@@ -180,7 +225,7 @@ def stepwise_select(spark: SparkSession, data_dir: str, metric: str = "brier") -
     run = standard_search_run(spark, data_dir)
     if metric != "brier":
         run = run.with_changes(run_name=f"stepwise_select_{metric}")
-    return run_selection(spark, data_dir, run, metric=metric).trace_df(spark, with_run=False)
+    return run_selection(spark, data_dir, run, metric=metric, stage=False).trace_df(spark, with_run=False)
 
 
 def stepwise_select_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,7 +305,7 @@ def all_runs_data(spark: SparkSession, data_dir: str, runs: Sequence[RunConfig])
     columns are the union of the runs' lists.
     """
     from colsift.operators.prepare import period_roles
-    from colsift.plans.prepared import ModelData, _count, _sized, complete_rows
+    from colsift.plans.prepared import ModelData, cached_with_counts, complete_rows
     from colsift.operators.logistic import model_rows
     rules = {r.name: r for r in load_segment_rules(spark, data_dir)}
     union = list(dict.fromkeys(c for run in runs for c in run.candidates))
@@ -272,10 +317,7 @@ def all_runs_data(spark: SparkSession, data_dir: str, runs: Sequence[RunConfig])
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
-    data = ModelData(rows, union, {})
-    _count(data)
-    data.rows = _sized(rows, sum(n for (n, _) in data.counts.values())).cache()
-    return data, union
+    return cached_with_counts(ModelData(rows, union, {})), union
 
 
 def variable_selection_all_runs(spark: SparkSession, data_dir: str,
@@ -344,6 +386,9 @@ def selection_by_segment(spark: SparkSession, data_dir: str, run_name: str = STA
     shared passes.  Returns each segment's result, or its error text.
     """
     run = load_run(spark, data_dir, run_name)
+    problems = settings_problems(run, panel(spark, data_dir).columns)
+    if problems:
+        raise RunRejected(f"run {run.run_name}: " + ", ".join(problems))
     output_root = output_root or results_root(spark)
     data, rules = segment_data(spark, data_dir, run.candidates, run.periods())
     out: dict[str, SearchResult | str] = {}

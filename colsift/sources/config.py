@@ -1,8 +1,7 @@
 """Configuration tables: segment rules, selection runs and the model registry.
 
 These tables are small and fixed in size (one row per rule, run or approved
-model), so they are read to the driver, behind a row-count guard, to build
-query plans.  The panel itself never passes through the driver.
+model), so they are read to the driver to build query plans.  The panel itself never passes through the driver.
 """
 
 from __future__ import annotations
@@ -13,9 +12,6 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A configuration table larger than this is not configuration; refuse it.
-MAX_CONFIG_ROWS = 100_000
-
 PANEL = "loan_observations"
 SEGMENT_RULES = "segment_rules"
 SELECTION_RUNS = "selection_runs"
@@ -29,13 +25,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def collect_small(df: DataFrame, limit: int = MAX_CONFIG_ROWS) -> list:
-    """Collect a configuration table in file order, refusing oversized ones."""
-    rows = (df.withColumn("_ordinal", F.monotonically_increasing_id())
-              .orderBy("_ordinal").limit(limit + 1).drop("_ordinal").collect())
-    if len(rows) > limit:
-        raise ValueError(f"configuration table has more than {limit} rows")
-    return rows
+def collect_small(df: DataFrame) -> list:
+    """A configuration table's rows in file order."""
+    return (df.withColumn("_ordinal", F.monotonically_increasing_id())
+              .orderBy("_ordinal").drop("_ordinal").collect())
 
 
 @dataclass(frozen=True)

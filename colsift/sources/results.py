@@ -34,9 +34,20 @@ def existing_versions(spark: SparkSession, root: str, name: str) -> list[int]:
     return sorted(out)
 
 
+def next_version(spark: SparkSession, root: str, name: str) -> int:
+    """The number the next version written under ``root/name`` gets."""
+    return (existing_versions(spark, root, name) or [0])[-1] + 1
+
+
+def is_complete(spark: SparkSession, root: str, name: str, version: int) -> bool:
+    """Whether a version was written to its end."""
+    fs, path = _fs(spark, f"{root.rstrip('/')}/{name}/version={version}/_SUCCESS")
+    return fs.exists(path)
+
+
 def write_results_json(spark: SparkSession, df: DataFrame, root: str, name: str) -> int:
     """Write ``df`` as JSON under ``root/name`` as a new version; return it."""
-    version = (existing_versions(spark, root, name) or [0])[-1] + 1
+    version = next_version(spark, root, name)
     df.write.mode("errorifexists").json(
         f"{root.rstrip('/')}/{name}/version={version}")
     return version

@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,18 +104,35 @@ def scan_snapshot(spark: SparkSession, table: str, columns: Sequence[str] | None
 
 
 def set_as_of(spark: SparkSession, table: str, as_of: dt.datetime) -> None:
-    """Record when a staged table was last brought up to date."""
-    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{AS_OF_PROPERTY}' = '{as_of.isoformat()}')")
+    """Record, in UTC, up to which load time a staged table is complete."""
+    text = as_of.astimezone(dt.timezone.utc).isoformat()
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{AS_OF_PROPERTY}' = '{text}')")
 
 
-def get_as_of(spark: SparkSession, table: str) -> str | None:
+def get_as_of(spark: SparkSession, table: str) -> dt.datetime | None:
     rows = spark.sql(f"SHOW TBLPROPERTIES {table}").collect()
     for r in rows:
         if r["key"] == AS_OF_PROPERTY:
-            return r["value"]
+            return dt.datetime.fromisoformat(r["value"])
     return None
 
 
+@contextmanager
+def _dynamic_overwrite(spark: SparkSession):
+    """Let overwriting inserts replace only the partitions they write.
+
+    Inserts into a table follow the session's setting and no option of the
+    writer; under Spark's default they would empty the whole table.
+    """
+    name = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "dynamic")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def refresh_partitions(spark: SparkSession, table: str, current: DataFrame,
                        changed_dates: DataFrame, partition_col: str = "observation_dt") -> int:
     """Rewrite only the partitions whose dates appear in ``changed_dates``.
@@ -130,9 +148,9 @@ def refresh_partitions(spark: SparkSession, table: str, current: DataFrame,
     fresh = current.join(F.broadcast(changed_dates.select(partition_col).distinct()),
                          partition_col, "left_semi")
     cols = spark.table(table).columns
-    (fresh.select(*cols).hint("rebalance", partition_col)
-          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-          .insertInto(table))
+    with _dynamic_overwrite(spark):
+        (fresh.select(*cols).hint("rebalance", partition_col)
+              .write.mode("overwrite").insertInto(table))
     present = {r[0] for r in fresh.select(partition_col).distinct().collect()}
     for d in dates:
         if d not in present:

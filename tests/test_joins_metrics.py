@@ -11,12 +11,12 @@ from colsift.operators.joins import inner_join
 from colsift.operators.metrics import calibration_bands, rank_auc
 
 
-def test_salted_join_equals_plain_join_with_a_hot_key(spark):
+def test_join_pairs_every_row_of_a_heavy_key(spark):
     left = [(1, 1, i) for i in range(300)] + [(k, 1, k) for k in range(2, 40)] + [(5, 1, 5)]
     right = [(1, 1, "a"), (1, 1, "b"), (5, 1, "c"), (99, 1, "z")]
     ldf = spark.createDataFrame(left, "k bigint, d int, v int")
     rdf = spark.createDataFrame(right, "k bigint, d int, w string")
-    got = sorted(tuple(r) for r in inner_join(ldf, rdf, ["k", "d"], hot_fraction=0.1, buckets=7).collect())
+    got = sorted(tuple(r) for r in inner_join(ldf, rdf, ["k", "d"]).collect())
     want = sorted((lk, ld, lv, rw) for (lk, ld, lv), (rk, rd, rw) in itertools.product(left, right)
                   if (lk, ld) == (rk, rd))
     assert got == want
@@ -28,7 +28,7 @@ def test_rank_auc_matches_pair_count(spark):
     p = np.round(rng.random(400), 2)          # many ties
     y = (rng.random(400) < p).astype(int)
     df = spark.createDataFrame([(float(a), int(b)) for a, b in zip(p, y)], "probability double, closed_flag int")
-    got = rank_auc(df, n_ranges=16).first()
+    got = rank_auc(df, range_rows=20).first()
     pos, neg = p[y == 1], p[y == 0]
     wins = sum((a > b) + 0.5 * (a == b) for a in pos for b in neg)
     assert got.n_pos == len(pos) and got.n_neg == len(neg)

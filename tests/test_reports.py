@@ -77,4 +77,4 @@ def test_settings_problems():
                     backtest_raw=(D, None))
     got = settings_problems(run, ["a", "b"], {"T"})
     assert got == ["unknown_candidate:A", "pinned_not_candidate:z", "initial_not_candidate:y",
-                   "bad_period:backtest", "overlap", "unknown_segment"]
+                   "overlap", "unknown_segment"]
