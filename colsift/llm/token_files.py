@@ -29,8 +29,8 @@ ORC_OPTIONS = {
     "orc.bloom.filter.fpp": "0.01",
 }
 SCHEMA = "doc_id long, part int, earlier long, n_tokens long, ids array<int>"
-#: Words whose ids a worker remembers before it starts afresh.
-REMEMBERED = 500_000
+#: When a worker remembers so many words, it drops those not met since the last time.
+REMEMBERED = 80_000
 #: Documents per batch of results, which bounds the memory for token ids.
 ROWS = 500
 
@@ -47,12 +47,16 @@ class WordEncoder(dict):
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer, pre_tokenizers
+        self.older: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_file(path)
         self.normal = self.tokenizer.normalizer.normalize_str
         self.as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.model = self.tokenizer.model.tokenize
 
     def __missing__(self, word: str) -> bytes:
+        if word in self.older:
+            self[word] = self.older.pop(word)
+            return self[word]
         bare = word.rstrip(".,")
         if bare and bare != word and bare.isalpha():
             ids = self[bare] + self[word[len(bare):]]
@@ -67,6 +71,7 @@ class WordEncoder(dict):
     def encode(self, text: str) -> bytes:
         """The ids of a whole text."""
         if len(self) > REMEMBERED:
+            self.older = dict(self)
             self.clear()
         return b"".join(map(self.__getitem__, text.split()))
 
