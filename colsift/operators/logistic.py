@@ -216,7 +216,7 @@ class BatchLogistic:
     """
 
     def __init__(self, rows: DataFrame, candidates: Sequence[str], n_roles: int = 3,
-                 tol: float = 1e-9, flat: float = 1e-15):
+                 tol: float = 1e-9, flat: float = 1e-13):
         self.rows = rows
         self.candidates = list(candidates)
         self.n_roles = n_roles
@@ -317,7 +317,8 @@ class BatchLogistic:
                     done = True
                 else:
                     ll = vec[0]
-                    if st["acc"] is None or ll >= st["ll"] - 1e-12 * abs(st["ll"]):
+                    limit = self.flat * vec[1]
+                    if st["acc"] is None or ll >= st["ll"] - limit:
                         gain = ll - st["ll"]
                         st["acc"], st["ll"], st["stats"] = st["w"], ll, vec
                         st["halvings"] = 0
@@ -332,7 +333,6 @@ class BatchLogistic:
                         # likelihood of a row: under (quasi-)separation the
                         # coefficients of a separating column grow forever, but
                         # each step gains a fixed factor less, so fits end.
-                        limit = self.flat * vec[1]
                         flat = gain < limit and float(grad @ step) < limit
                         done = (not np.all(np.isfinite(step))) or np.max(np.abs(step)) < self.tol or flat
                         if not done:

@@ -129,4 +129,4 @@ def test_resume_replays_persisted_rounds(spark, panel_dir):
         selection.SubsetScorer.__call__ = original
     assert calls == []
     assert again.result.trace_rows() == first.result.trace_rows()
-    assert again.version is None          # published once
+    assert again.version == first.version and os.listdir(os.path.join(root, "resume_unit")).count("version=2") == 0
