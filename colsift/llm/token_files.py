@@ -29,8 +29,8 @@ ORC_OPTIONS = {
     "orc.bloom.filter.fpp": "0.01",
 }
 SCHEMA = "doc_id long, part int, earlier long, n_tokens long, ids array<int>"
-#: When a worker remembers so many words, it drops those not met since the last time.
-REMEMBERED = 80_000
+#: Words whose ids a worker remembers, which takes about 100 MB.
+REMEMBERED = 500_000
 #: Documents per batch of results, which bounds the memory for token ids.
 ROWS = 500
 
@@ -44,7 +44,8 @@ class WordEncoder(dict):
     tokenizer.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int = REMEMBERED):
+        self.remembered = remembered
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer, pre_tokenizers
         self.older: dict[str, bytes] = {}
@@ -69,34 +70,34 @@ class WordEncoder(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        """The ids of a whole text."""
-        if len(self) > REMEMBERED:
+        """The ids of a whole text. Of the words remembered, the half not met for longest goes first."""
+        if len(self) > self.remembered // 2:
             self.older = dict(self)
             self.clear()
         return b"".join(map(self.__getitem__, text.split()))
 
 
-_encoders: dict[str, WordEncoder] = {}
+_encoders: dict[tuple[str, int], WordEncoder] = {}
 
 
-def _encoder(path: str) -> WordEncoder:
+def _encoder(path: str, remembered: int) -> WordEncoder:
     """The worker's encoder for a vocabulary file, kept for its next tasks."""
-    if path not in _encoders:
-        _encoders[path] = WordEncoder(path)
-    return _encoders[path]
+    if (path, remembered) not in _encoders:
+        _encoders[path, remembered] = WordEncoder(path, remembered)
+    return _encoders[path, remembered]
 
 
 def write_token_files(docs: DataFrame, vocabulary: str, end_id: int, path: str | None = None,
-                      text: str = "text", doc_id: str = "doc_id") -> str:
+                      text: str = "text", doc_id: str = "doc_id", remembered: int = REMEMBERED) -> str:
     """Encode every text, add ``end_id`` after it and write all ids as ORC; returns the folder.
 
     Rows are sorted by id over all files, null ids first; rows that share an id
     are all written. Null and empty texts hold ``end_id`` alone. Control
     characters U+001C to U+001F part words here. No documents give a folder
-    without rows.
+    without rows. ``remembered`` trades a worker's memory for speed.
     """
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, earlier = _encoder(vocabulary), TaskContext.get().partitionId(), 0
+        encoder, part, earlier = _encoder(vocabulary, remembered), TaskContext.get().partitionId(), 0
         end = np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
             for rows in (batch.slice(at, ROWS) for at in range(0, batch.num_rows, ROWS)):

@@ -15,6 +15,8 @@ from colsift.llm import decontamination, language_id, mixing, simhash, token_fil
 from colsift.llm.queries import END_ID, VOCABULARY
 from colsift.llm.staging import fresh_name, read_table, staged
 
+#: Workers that also served the earlier stages have less memory left for words.
+REMEMBERED_WORDS = 160_000
 #: A text of which its language accounts for less than this share of the n-grams is no prose.
 LEAST_LANGUAGE_SCORE = 0.3
 
@@ -48,7 +50,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Tokenize the mix into ORC files and return their index."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
-    return token_files.token_index(spark, token_files.write_token_files(docs, vocabulary, END_ID))
+    return token_files.token_index(spark, token_files.write_token_files(
+        docs, vocabulary, END_ID, remembered=REMEMBERED_WORDS))
 
 
 STAGES = [

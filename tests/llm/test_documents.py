@@ -38,9 +38,8 @@ def test_token_files_give_back_every_id_in_order(spark, documents):
     assert token_files.read_token_files(spark, path).where("doc_id = 7").first().ids == [*plain_ids("A."), 2]
 
 
-def test_remembered_words_are_encoded_like_whole_texts(monkeypatch):
-    monkeypatch.setattr(token_files, "REMEMBERED", 3)
-    encoder = token_files.WordEncoder(VOCABULARY)
+def test_remembered_words_are_encoded_like_whole_texts():
+    encoder = token_files.WordEncoder(VOCABULARY, remembered=6)
     for text in ("It's the CAFÉ, état... don't!! 42 Straße ΟΔΟΣ İstanbul", "a_b x,y. the the,", "ﬁn 東京.,"):
         for _ in range(2):
             assert np.frombuffer(encoder.encode(text), dtype="<u4").tolist() == plain_ids(text)
