@@ -97,6 +97,18 @@ class GroupScaling:
     inv_sd: np.ndarray      # 0 for constant columns
     sd: np.ndarray
 
+    def plain_likelihood(self) -> float:
+        """Log-likelihood of the intercept-only model, less a rounding margin."""
+        share = self.n_pos / self.n
+        return self.n * (share * math.log(share) + (1.0 - share) * math.log(1.0 - share) - 1e-9)
+
+
+def _intercept_only(scaling: GroupScaling, k: int) -> np.ndarray:
+    """Coefficients of a model of ``k`` terms that uses only the intercept."""
+    w = np.zeros(k)
+    w[0] = math.log(scaling.n_pos / (scaling.n - scaling.n_pos))
+    return w
+
 
 def _stat_len(k: int, n_roles: int) -> int:
     return 2 + k + k * (k + 1) // 2 + 3 * n_roles
@@ -294,14 +306,11 @@ class BatchLogistic:
                                        None, None, None, False, 0)
                 continue
             k = len(task.cols) + 1
+            w = _intercept_only(s, k)
             if task.start is not None and len(task.start) == k:
                 w = np.array(task.start, dtype=np.float64)
-            else:
-                ybar = s.n_pos / s.n
-                w = np.zeros(k)
-                w[0] = math.log(ybar / (1.0 - ybar))
             state[i] = {"w": w, "acc": None, "ll": -math.inf, "stats": None,
-                        "step": None, "halvings": 0, "iters": 0}
+                        "newton": None, "stretch": 1.0, "step": None, "halvings": 0, "iters": 0}
         active = list(state)
         while active:
             batch = [(tasks[i].group, np.array(tasks[i].cols, dtype=np.int64), state[i]["w"])
@@ -315,6 +324,11 @@ class BatchLogistic:
                 st["iters"] += 1
                 if vec is None:
                     done = True
+                elif st["iters"] == 1 and vec[0] < scaling[tasks[i].group].plain_likelihood():
+                    # A start that is worse than no columns at all can lead
+                    # Newton's method astray.
+                    st["w"] = _intercept_only(scaling[tasks[i].group], k)
+                    done = False
                 else:
                     ll = vec[0]
                     limit = self.flat * vec[1]
@@ -327,18 +341,26 @@ class BatchLogistic:
                         h[np.triu_indices(k)] = vec[2 + k:2 + k + k * (k + 1) // 2]
                         h = h + np.triu(h, 1).T
                         step = np.linalg.lstsq(h, grad, rcond=1e-12)[0]
-                        st["step"] = step
+                        # A separated fit runs off to infinity in equal Newton
+                        # steps, so those are doubled from pass to pass.
+                        last, st["newton"] = st["newton"], step
+                        change = math.inf if last is None else np.linalg.norm(step - last)
+                        steady = 20.0 * st["stretch"] * change < np.linalg.norm(step)
+                        st["stretch"] = 2.0 * st["stretch"] if steady else 1.0
+                        st["step"] = st["stretch"] * step
                         # Converged when the Newton step is negligible, or when
                         # neither the last nor the next step moves the mean
                         # likelihood of a row: under (quasi-)separation the
                         # coefficients of a separating column grow forever, but
-                        # each step gains a fixed factor less, so fits end.
+                        # each step gains less, so fits end.
                         flat = gain < limit and float(grad @ step) < limit
                         done = (not np.all(np.isfinite(step))) or np.max(np.abs(step)) < self.tol or flat
                         if not done:
-                            st["w"] = st["acc"] + step
+                            st["w"] = st["acc"] + st["step"]
                     else:
-                        st["step"] = st["step"] / 2.0
+                        stretched = st["stretch"] > 1.0
+                        st["step"] = st["newton"] if stretched else st["step"] / 2.0
+                        st["stretch"] = 1.0
                         st["halvings"] += 1
                         st["w"] = st["acc"] + st["step"]
                         done = st["halvings"] > 40

@@ -140,7 +140,8 @@ def model_data(spark: SparkSession, prepared: DataFrame, candidates: Sequence[st
     """Stage each period of ``prepared`` and cache the union as model rows.
 
     ``prepared`` holds complete rows; ``group_col`` (an int column) keys
-    independent models, such as one per segment.
+    independent models, such as one per segment, and then the staged tables
+    have a folder per group instead of one per date.
     """
     keep = [date_col, LABEL_COL, *candidates] + ([group_col] if group_col else [])
     keep = list(dict.fromkeys(keep))
@@ -149,7 +150,7 @@ def model_data(spark: SparkSession, prepared: DataFrame, candidates: Sequence[st
             for name in ROLE_NAMES if name in periods}
     try:
         if stage:
-            tables = stage_many(spark, sets, prefix, partition_col=date_col)
+            tables = stage_many(spark, sets, prefix, partition_col=group_col or date_col)
             staged = list(tables.values())
             sets = {name: t.read() for name, t in tables.items()}
         for bit, name in enumerate(ROLE_NAMES):

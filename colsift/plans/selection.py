@@ -306,7 +306,8 @@ def all_runs_data(spark: SparkSession, data_dir: str, runs: Sequence[RunConfig])
     """
     from colsift.operators.prepare import period_roles
     from colsift.plans.prepared import ModelData, cached_with_counts, complete_rows
-    from colsift.operators.logistic import model_rows
+    from colsift.operators.logistic import GROUP_COL, model_rows
+    from colsift.sources.snapshots import StagedTable
     rules = {r.name: r for r in load_segment_rules(spark, data_dir)}
     union = list(dict.fromkeys(c for run in runs for c in run.candidates))
     df = panel(spark, data_dir)
@@ -317,7 +318,12 @@ def all_runs_data(spark: SparkSession, data_dir: str, runs: Sequence[RunConfig])
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
-    return cached_with_counts(ModelData(rows, union, {})), union
+    staged = StagedTable(spark, rows, "runs", partition_col=GROUP_COL)
+    try:
+        return cached_with_counts(ModelData(staged.read(), union, {}, [staged])), union
+    except BaseException:
+        staged.release()
+        raise
 
 
 def variable_selection_all_runs(spark: SparkSession, data_dir: str,

@@ -84,3 +84,22 @@ def test_one_class_group_gives_no_model(spark):
     data = model_rows(df, ["x"], F.col("r"), F.col("g"), "y")
     res = BatchLogistic(data, ["x"], n_roles=2).fit([FitTask(0, (0,))])[0]
     assert not res.ok and res.brier(1) is None
+
+
+def test_start_far_from_the_solution_does_not_lead_the_fit_astray(rows):
+    data, _ = rows
+    batch = BatchLogistic(data, ["x1", "x2", "x3", "const", "dup"], n_roles=2)
+    plain, far = batch.fit([FitTask(0, (0, 1)), FitTask(0, (0, 1), start=(900.0, -400.0, 700.0))])
+    assert far.converged and far.iterations < 15
+    assert far.brier(1) == pytest.approx(plain.brier(1), abs=1e-10)
+
+
+def test_separated_fit_ends_with_certain_predictions(spark):
+    """``x = 1`` only with label 1, so its coefficient has no finite estimate."""
+    rows = [(3, float(i % 3 == 0 or i % 10 == 0), float(i % 10 == 0)) for i in range(300)]
+    data = model_rows(spark.createDataFrame(rows, "r int, y double, x double"), ["x"], F.col("r"), label_col="y")
+    res = BatchLogistic(data.cache(), ["x"], n_roles=2).fit([FitTask(0, (0,))])[0]
+    others = [y for _, y, x in rows if not x]
+    share = sum(others) / len(others)
+    assert res.converged and res.iterations < 20
+    assert res.brier(1) == pytest.approx(share * (1 - share) * len(others) / len(rows), abs=1e-10)
