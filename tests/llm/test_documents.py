@@ -184,6 +184,22 @@ def test_exchange_finds_planted_classes():
     assert len(set(found[1:5])) == len(set(found[5:])) == 1 and found[1] != found[5]
 
 
+def test_every_word_is_clustered_by_its_neighbours(spark, monkeypatch):
+    # Made-up texts in which words of two kinds alternate. Their endings say nothing of the kind.
+    monkeypatch.setattr(class_model, "HELD_WORDS", 50)
+    monkeypatch.setattr(class_model, "FIRST_WORDS", 20)
+    monkeypatch.setattr(class_model, "CLASSES", 3)
+    rng = np.random.default_rng(3)
+    pick = lambda kind: f"{kind}{int(300 * rng.random() ** 2)}same"
+    texts = [(" ".join(pick("ab"[k % 2]) for k in range(40)),) for _ in range(200)]
+    words = class_model.number_words(spark.createDataFrame(texts, "text string"))
+    docs = spark.createDataFrame(texts, "text string").selectExpr("1L AS doc_id", "false AS held_out", "text")
+    classes, _ = class_model.cluster_words(class_model.Neighbours(class_model.number_texts(docs, words), words))
+    number = {r.word: r.number for r in words.table.collect()} | {w.decode(): k for w, k in words.held.items()}
+    kinds = {kind: {int(classes[k]) for w, k in number.items() if w[0] == kind} for kind in "ab"}
+    assert len(number) > 500 and len(kinds["a"]) == len(kinds["b"]) == 1 and kinds["a"] != kinds["b"]
+
+
 def test_empty_tables_and_odd_rows_do_no_harm(spark, documents):
     for docs in (documents, documents.limit(0)):
         n = docs.count()
