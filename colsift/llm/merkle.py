@@ -25,7 +25,7 @@ def fingerprint(text: str | None) -> str:
     into leaves of about 20 characters where the characters themselves say so:
     an edit changes only the leaves that it touches. A node's hash is that of
     its children's hashes. The result is the root's hash (32 hexadecimal digits),
-    ``:``, and the leaves' hashes (4 digits each), with ``.`` after a paragraph
+    ``:``, and the leaves' hashes (16 digits each), with ``.`` after a paragraph
     and ``/`` after a section. Equal texts have equal roots. Null is as empty.
     """
     if not text:
@@ -42,14 +42,14 @@ def fingerprint(text: str | None) -> str:
     starts = np.concatenate([[0], ends[:-1]])
     leaves = np.fromiter(map(xxh3_64_intdigest, map(text.__getitem__, map(slice, starts.tolist(), ends.tolist()))),
                          dtype="<u8", count=len(ends))
-    whole, short = leaves.tobytes(), leaves.astype(">u2").tobytes().hex()
+    whole, digits = leaves.tobytes(), leaves.astype(">u8").tobytes().hex()
     closes = np.flatnonzero(breaks[ends - 1]).tolist()
     if not closes or closes[-1] != len(ends) - 1:
         closes.append(len(ends) - 1)
     shown, sections, paragraphs, at = [], [], [], 0
     for end in closes:
         paragraphs.append(xxh3_128_digest(whole[at * 8:end * 8 + 8]))
-        shown += [short[at * 4:end * 4 + 4], "."]
+        shown += [digits[at * 16:end * 16 + 16], "."]
         if text[starts[at]:ends[end]].isspace():
             sections.append(xxh3_128_digest(b"".join(paragraphs)))
             shown[-1], paragraphs = "/", []
@@ -60,7 +60,7 @@ def fingerprint(text: str | None) -> str:
 
 def _leaves(tree: str) -> Counter:
     leaves = tree.partition(":")[2].replace(".", "").replace("/", "")
-    return Counter(map("".join, zip(*[iter(leaves)] * 4)))
+    return Counter(map("".join, zip(*[iter(leaves)] * 16)))
 
 
 def likeness(one: str, other: str) -> float:

@@ -163,6 +163,13 @@ def test_fingerprints_locate_edits(spark):
     assert got[0].fingerprint == got[5].fingerprint and got[5].near_next == 1
 
 
+def test_long_unrelated_texts_are_not_alike():
+    # Made-up texts of random characters, of so many kinds that even short leaves differ.
+    rng = np.random.default_rng(4)
+    one, other = (merkle.fingerprint("".join(map(chr, rng.integers(0x4E00, 0x9F00, 500_000)))) for _ in range(2))
+    assert merkle.likeness(one, other) < 0.01
+
+
 def test_class_model_counts_exactly_and_beats_word_frequencies(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", (F.col("doc_id") % 5 == 0).alias("held_out"))
     got = class_model.score_texts(docs).collect()
