@@ -126,11 +126,12 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
     """Fit the filters on a bounded random sample of labelled texts.
 
     At most about ``sample_texts`` different texts per language are used, whole;
-    which ones depends only on the texts, so reruns agree. Rows without a text or a
+    which ones depends only on the texts, so reruns agree. Copies count once. Rows without a text or a
     language are passed over. No labelled rows give filters that know no language.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    different = rows.groupBy("lang").agg(F.approx_count_distinct("text").alias("n"))
+    counts = {r["lang"]: max(1, r["n"]) for r in different.collect()}
     if not counts:
         return build_filters({})
     odds = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, sample_texts / n))])

@@ -97,6 +97,15 @@ def test_languages_are_found_in_texts_not_learned_from(spark, sf001):
     assert right.first()[0] > 0.97
 
 
+def test_a_page_copied_often_does_not_crowd_out_its_language(spark):
+    # Made-up texts: one has 20,000 copies.
+    rows = [(f"Text {'abcdefghijklmnopqrst'[k]} of a few words", "en") for k in range(20)]
+    copies = spark.range(20_000).selectExpr("'The same page again' AS text", "'en' AS lang")
+    labelled = copies.union(spark.createDataFrame([*rows, ("Ein Satz", "de")], "text string, lang string"))
+    filters = language_id.learn_languages(labelled, sample_texts=30)
+    assert filters.languages == ["de", "en"] and filters.predict("Text of a few words")[0] == "en"
+
+
 def test_texts_without_letters_have_no_language(documents):
     filters = language_id.learn_languages(documents)
     assert filters.languages == ["de", "en"]
