@@ -9,6 +9,7 @@ lookup by id skips all other stripes by their metadata.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -31,6 +32,9 @@ ORC_OPTIONS = {
 SCHEMA = "doc_id long, part int, earlier long, n_tokens long, ids array<int>"
 #: Words whose ids a worker remembers, which takes about 100 MB.
 REMEMBERED = 500_000
+#: Characters at which Python parts words, but which have tokens of their own.
+SEPARATORS = "\x1c\x1d\x1e\x1f"
+WORDS = re.compile(rf"[\S{SEPARATORS}]+")
 #: Documents per batch of results, which bounds the memory for token ids.
 ROWS = 500
 
@@ -74,7 +78,8 @@ class WordEncoder(dict):
         if len(self) > self.remembered // 2:
             self.older = dict(self)
             self.clear()
-        return b"".join(map(self.__getitem__, text.split()))
+        words = WORDS.findall(text) if any(c in text for c in SEPARATORS) else text.split()
+        return b"".join(map(self.__getitem__, words))
 
 
 _encoders: dict[tuple[str, int], WordEncoder] = {}
@@ -92,9 +97,8 @@ def write_token_files(docs: DataFrame, vocabulary: str, end_id: int, path: str |
     """Encode every text, add ``end_id`` after it and write all ids as ORC; returns the folder.
 
     Rows are sorted by id over all files, null ids first; rows that share an id
-    are all written. Null and empty texts hold ``end_id`` alone. Control
-    characters U+001C to U+001F part words here. No documents give a folder
-    without rows. ``remembered`` trades a worker's memory for speed.
+    are all written. Null and empty texts hold ``end_id`` alone. No documents
+    give a folder without rows. ``remembered`` trades a worker's memory for speed.
     """
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, earlier = _encoder(vocabulary, remembered), TaskContext.get().partitionId(), 0

@@ -25,7 +25,8 @@ def plain_ids(text):
 
 
 def test_token_files_give_back_every_id_in_order(spark, documents):
-    rows = documents.where("doc_id <> 9")
+    # Document 9 has a control character that parts words and is a token too.
+    rows = documents.where("doc_id is not null").dropDuplicates(["doc_id"])
     path = token_files.write_token_files(rows, VOCABULARY, 2)
     got = {r.doc_id: r for r in token_files.token_index(spark, path).collect()}
     start = 0
@@ -40,7 +41,8 @@ def test_token_files_give_back_every_id_in_order(spark, documents):
 
 def test_remembered_words_are_encoded_like_whole_texts():
     encoder = token_files.WordEncoder(VOCABULARY, remembered=6)
-    for text in ("It's the CAFÉ, état... don't!! 42 Straße ΟΔΟΣ İstanbul", "a_b x,y. the the,", "ﬁn 東京.,"):
+    for text in ("It's the CAFÉ, état... don't!! 42 Straße ΟΔΟΣ İstanbul", "a_b x,y. the the,", "ﬁn 東京.,",
+                 "ab\x1ccd \x1d e\x1f\x1e\n\x1c"):
         for _ in range(2):
             assert np.frombuffer(encoder.encode(text), dtype="<u4").tolist() == plain_ids(text)
 
