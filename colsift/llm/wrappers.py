@@ -22,9 +22,11 @@ from xxhash import xxh3_64_intdigest
 
 from colsift.llm.url_rules import host_and_path
 
-#: Elements whose content is no text of the page, from start to end.
+#: Comments, and elements whose content is no text of the page, from start to end.
 UNSHOWN = re.compile(
-    r"<(script|style|noscript|template|svg|iframe|title|textarea|select|button|object|canvas|audio|video)\b"
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))"
+    r"""|<svg(?:[\s/](?:"[^"]*"|'[^']*'|[^"'>])*+)(?<=/)>"""
+    r"|<(script|style|noscript|template|svg|iframe|title|textarea|select|button|object|canvas|audio|video)(?=[\s/>])"
     r".*?(?:</\1\s*>|\Z)", re.S | re.I)
 TOKEN = re.compile(
     rf"([^<]+)|<(?:(/?)([a-zA-Z][\w:-]*+)"

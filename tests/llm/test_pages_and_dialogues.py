@@ -27,6 +27,13 @@ def test_varying_slots_are_content_and_constant_ones_template(spark):
     assert wrappers.extract_articles(df.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("between", ["<!-- <iframe src=x> -->", "<svg/>", '<svg class="a>b" />', "<video-player>", "<!-->",
+                                     "<svg><text>no</text></svg>", "<script>'<!-- '</script>"])
+def test_what_is_not_shown_ends_where_it_should(between):
+    page = wrappers.parse(f"<p>one</p>{between}<p>two</p>")
+    assert wrappers.main_text(page, None) == "one\ntwo"
+
+
 def test_the_longest_site_rule_wins_and_topics_decide_the_rest(spark):
     urls = {"http://A.example.ORG/es/1?x": ("a.example.org", "/es/1", "example.org/es/", "block"),
             "https://example.org/en/12": ("example.org", "/en/12", "example.org/en/1", "block"),
