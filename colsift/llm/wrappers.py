@@ -265,8 +265,8 @@ def main_text(page: Node, template: Node | None) -> str:
 
     Menus, headers, footers, sidebars, notices, adverts, forms and comments go by
     their elements and names. If the page marks an article, only that counts;
-    if not, slots that hold mostly links on all pages go too. Of the slots that
-    are left, those with constant text go if others vary.
+    if not, slots that hold mostly links on all pages go too, and so do those with
+    constant text if others vary.
     """
     slots: list[tuple[Node, Node | None, bool]] = []
 
@@ -283,9 +283,8 @@ def main_text(page: Node, template: Node | None) -> str:
 
     walk(page, template, False)
     if any(inside for *_, inside in slots):
-        slots = [s for s in slots if s[2]]
-    else:
-        slots = [s for s in slots if (s[1] or s[0]).linked * 2 <= (s[1] or s[0]).chars]
+        return "\n".join(block for node, _, inside in slots if inside for block in node.blocks)
+    slots = [s for s in slots if (s[1] or s[0]).linked * 2 <= (s[1] or s[0]).chars]
     vary = [s for s in slots if not (s[1] and s[1].constant())]
     return "\n".join(block for node, *_ in vary or slots for block in node.blocks)
 

@@ -27,6 +27,15 @@ def test_varying_slots_are_content_and_constant_ones_template(spark):
     assert wrappers.extract_articles(df.limit(0)).count() == 0
 
 
+def test_copies_of_a_marked_article_keep_their_text(spark):
+    # Made-up pages that differ only in the byline.
+    page = "<article><div class=byline>By {0}</div><div class=body><p>The same long story</p></div></article>"
+    df = spark.createDataFrame([(k, "http://copies.example/", page.format(k)) for k in range(8)],
+                               "page_id int, url string, html string")
+    got = {r.page_id: r.text for r in wrappers.extract_articles(df).collect()}
+    assert got == {k: f"By {k}\nThe same long story" for k in range(8)}
+
+
 @pytest.mark.parametrize("between", ["<!-- <iframe src=x> -->", "<svg/>", '<svg class="a>b" />', "<video-player>", "<!-->",
                                      "<svg><text>no</text></svg>", "<script>'<!-- '</script>"])
 def test_what_is_not_shown_ends_where_it_should(between):
