@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from colsift.llm import (class_model, decontamination, language_id, merkle, mixing, perspectives,
-                         simhash, token_files, url_rules, wrappers)
+from colsift.llm import (class_model, decontamination, infilling, language_id, merkle, mixing, perspectives,
+                         simhash, token_files, toxicity, url_rules, whitening, wrappers)
 from colsift.llm.staging import read_table
 
 VOCABULARY = "word_bpe_49k.json"
@@ -85,3 +85,25 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     language = language_id.language_udf(docs, filters)
     return docs.select("doc_id", held_out.alias("held_out"), language("text").alias("found")).select(
         "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def filled_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training, and restored from the result."""
+    made = infilling.fill_in_middle(read_table(spark, data_dir, "documents"))
+    restored = infilling.restored_text(F.col("output"), F.col("form"))
+    return made.withColumn("restored", restored).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256",
+        F.col("restored.sha256").alias("restored_sha256"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents' toxicity, learning from four fifths of the labels."""
+    held_out = _crc_of_id(5) == 0
+    scores = toxicity.toxicity(read_table(spark, data_dir, "documents"),
+                               read_table(spark, data_dir, "labels").where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings along their four main components, whitened."""
+    return whitening.whitened(read_table(spark, data_dir, "embeddings"))
