@@ -14,6 +14,11 @@ of them), and a per-segment search needs that for every segment.  Here all
 * the driver solves one small linear system per model and sends the new
   coefficients into the next pass.  Models that converged leave the batch.
 
+A row may belong to any number of groups (segments, runs, windows of time), and
+in each to other periods.  It is stored once: every group has three bits of the
+row's ``_roles`` columns, one for each period.  Rows may also carry a weight,
+which counts as so many copies.
+
 Features are standardized per group on the train rows (constant columns get
 a zero coefficient); singular systems are solved by least squares, and a step
 that lowers the likelihood is halved.  The unpenalized maximum likelihood
@@ -28,6 +33,8 @@ import math
 import sys
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -42,9 +49,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 log = logging.getLogger(__name__)
 
-GROUP_COL = "_grp"
-ROLES_COL = "_roles"
+ROLES_COL = "_roles"      # a prefix: _roles0 holds the first groups' period bits, _roles1 the next ones'
 LABEL_COL = "_y"
+WEIGHT_COL = "_weight"
+
+# Periods of a group: bit 0 train; bits 1 and 2 are scored periods.
+N_ROLES = 3
+GROUPS_PER_COLUMN = 63 // N_ROLES
 
 # Probabilities are clipped to this range inside the log loss.
 LOG_LOSS_EPS = 1e-15
@@ -110,19 +121,43 @@ def _intercept_only(scaling: GroupScaling, k: int) -> np.ndarray:
     return w
 
 
-def _stat_len(k: int, n_roles: int) -> int:
-    return 2 + k + k * (k + 1) // 2 + 3 * n_roles
+def _stat_len(k: int) -> int:
+    return 2 + k + k * (k + 1) // 2 + 3 * N_ROLES
+
+
+def _place(group: int) -> tuple[int, int]:
+    """The column and the first bit of a group's periods."""
+    return group // GROUPS_PER_COLUMN, group % GROUPS_PER_COLUMN * N_ROLES
+
+
+def roles_in(group: int) -> Column:
+    """The period bits of a row in one group; 0 if it does not belong to it."""
+    column, bit = _place(group)
+    return F.shiftright(F.col(f"{ROLES_COL}{column}"), bit).bitwiseAND((1 << N_ROLES) - 1).cast("int")
+
+
+def role_columns(masks: Sequence[Column]) -> list[Column]:
+    """Pack the period bits of all groups, one mask for each, into the ``_roles`` columns."""
+    packed: dict[int, Column] = {}
+    for group, mask in enumerate(masks):
+        column, bit = _place(group)
+        own = F.shiftleft(F.coalesce(mask, F.lit(0)).cast("long"), bit)
+        packed[column] = packed[column].bitwiseOR(own) if column in packed else own
+    return [bits.alias(f"{ROLES_COL}{column}") for column, bits in packed.items()]
+
+
+def _role_columns_of(rows: DataFrame) -> list[str]:
+    return [c for c in rows.columns if c.startswith(ROLES_COL)]
 
 
 def _partial_sums(spec: dict):
     """Per-partition function for ``mapInArrow``: partial sums per model."""
     tasks = spec["tasks"]                 # list of (group, cols ndarray, w ndarray)
     means, inv_sds = spec["means"], spec["inv_sds"]
-    n_roles = spec["n_roles"]
+    n_bits, weighted = spec["role_columns"], spec["weighted"]
     by_group: dict[int, list[int]] = {}
     for t, (g, _, _) in enumerate(tasks):
         by_group.setdefault(g, []).append(t)
-    single_group = len(by_group) == 1
     # Each group standardizes only the columns its models use; each model
     # indexes into its group's standardized block.
     group_cols = {g: np.array(sorted({int(c) for t in members for c in tasks[t][1]}), dtype=np.int64)
@@ -138,32 +173,26 @@ def _partial_sums(spec: dict):
         for rb in batches:
             if rb.num_rows == 0:
                 continue
-            grp = rb.column(0).to_numpy(zero_copy_only=False)
-            roles = rb.column(1).to_numpy(zero_copy_only=False)
-            y_all = rb.column(2).to_numpy(zero_copy_only=False).astype(np.float64)
-            n_feat = rb.num_columns - 3
-            x_all = np.empty((rb.num_rows, n_feat), dtype=np.float64)
-            for j in range(n_feat):
-                x_all[:, j] = rb.column(3 + j).to_numpy(zero_copy_only=False)
+            columns = [c.to_numpy(zero_copy_only=False) for c in rb.columns]
+            bits, y_all = columns[:n_bits], columns[n_bits].astype(np.float64)
+            w_all = columns[n_bits + 1].astype(np.float64) if weighted else None
+            first = n_bits + 1 + weighted
+            x_all = np.empty((rb.num_rows, len(columns) - first), dtype=np.float64)
+            for j, values in enumerate(columns[first:]):
+                x_all[:, j] = values
             for g, members in by_group.items():
-                if single_group:
-                    sel = grp == g
-                    if sel.all():
-                        x, y, r = x_all, y_all, roles
-                    else:
-                        x, y, r = x_all[sel], y_all[sel], roles[sel]
-                else:
-                    sel = grp == g
-                    if not sel.any():
-                        continue
-                    x, y, r = x_all[sel], y_all[sel], roles[sel]
-                if x.shape[0] == 0:
+                at, bit = _place(g)
+                r = (bits[at] >> bit) & ((1 << N_ROLES) - 1)
+                sel = r != 0
+                if not sel.any():
                     continue
+                own, r = np.flatnonzero(sel), r[sel]
+                y, rw = y_all[own], w_all[own] if weighted else None
                 gc = group_cols[g]
-                z = (x[:, gc] - means[g][gc]) * inv_sds[g][gc]
+                z = (x_all[own[:, None], gc] - means[g][gc]) * inv_sds[g][gc]
                 train = (r & 1) != 0
-                role_masks = [((r >> b) & 1).astype(np.float64) for b in range(n_roles)]
-                y_tr = y[train]
+                role_masks = [((r >> b) & 1) * (rw if weighted else 1.0) for b in range(N_ROLES)]
+                y_tr, w_tr = y[train], rw[train] if weighted else None
                 for t in members:
                     _, cols, w = tasks[t]
                     k = len(cols) + 1
@@ -172,23 +201,27 @@ def _partial_sums(spec: dict):
                     p = 0.5 * (1.0 + np.tanh(0.5 * eta))
                     out = acc[t]
                     if out is None:
-                        out = acc[t] = np.zeros(_stat_len(k, n_roles))
+                        out = acc[t] = np.zeros(_stat_len(k))
                     if y_tr.shape[0]:
                         eta_tr = eta[train]
                         p_tr = p[train]
                         a = np.empty((eta_tr.shape[0], k))
                         a[:, 0] = 1.0
                         a[:, 1:] = zs[train]
-                        out[0] += float(np.sum(y_tr * eta_tr - np.logaddexp(0.0, eta_tr)))
-                        out[1] += eta_tr.shape[0]
-                        out[2:2 + k] += a.T @ (y_tr - p_tr)
-                        h = a.T @ (a * (p_tr * (1.0 - p_tr))[:, None])
+                        gain = y_tr * eta_tr - np.logaddexp(0.0, eta_tr)
+                        miss, spread = y_tr - p_tr, p_tr * (1.0 - p_tr)
+                        if weighted:
+                            gain, miss, spread = gain * w_tr, miss * w_tr, spread * w_tr
+                        out[0] += float(np.sum(gain))
+                        out[1] += float(np.sum(w_tr)) if weighted else eta_tr.shape[0]
+                        out[2:2 + k] += a.T @ miss
+                        h = a.T @ (a * spread[:, None])
                         out[2 + k:2 + k + k * (k + 1) // 2] += h[np.triu_indices(k)]
                     base = 2 + k + k * (k + 1) // 2
                     pc = np.clip(p, LOG_LOSS_EPS, 1.0 - LOG_LOSS_EPS)
                     sq = (p - y) ** 2
                     ll = -(y * np.log(pc) + (1.0 - y) * np.log1p(-pc))
-                    for b in range(n_roles):
+                    for b in range(N_ROLES):
                         m = role_masks[b]
                         out[base + 3 * b] += m.sum()
                         out[base + 3 * b + 1] += float(sq @ m)
@@ -222,16 +255,18 @@ def _merged(batches):
 class BatchLogistic:
     """Fit and score many (group, subset) logistic models over shared rows.
 
-    ``rows`` must hold an int group column, an int period bit mask (bit 0 =
-    train; other bits are scored periods), a 0/1 double label and the
-    candidate columns.  Cache it before fitting: every Newton pass reads it.
+    ``rows`` must be shaped by ``model_rows``: the period bits of ``n_groups``
+    groups, a 0/1 double label, the candidate columns and, if wanted, a weight.
+    Columns that none of a group's models use may be missing in its rows.
+    Cache it before fitting: every Newton pass reads it.
     """
 
-    def __init__(self, rows: DataFrame, candidates: Sequence[str], n_roles: int = 3,
+    def __init__(self, rows: DataFrame, candidates: Sequence[str], n_groups: int = 1,
                  tol: float = 1e-9, flat: float = 1e-13):
         self.rows = rows
         self.candidates = list(candidates)
-        self.n_roles = n_roles
+        self.n_groups = n_groups
+        self.weighted = WEIGHT_COL in rows.columns
         self.tol = tol
         self.flat = flat
         self._scaling: dict[int, GroupScaling] | None = None
@@ -242,12 +277,14 @@ class BatchLogistic:
     def scaling(self) -> dict[int, GroupScaling]:
         """Per-group train-row count, label count, mean and spread (one job)."""
         if self._scaling is None:
-            aggs = [F.count(F.lit(1)).alias("n"), F.sum(LABEL_COL).alias("n_pos")]
+            weight = F.col(WEIGHT_COL) if self.weighted else F.lit(1.0)
+            aggs = [F.sum(weight).alias("n"), F.sum(weight * F.col(LABEL_COL)).alias("n_pos")]
             for i, c in enumerate(self.candidates):
                 aggs += [F.avg(c).alias(f"m{i}"), F.stddev_pop(c).alias(f"s{i}"),
                          F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}")]
-            rows = (self.rows.where((F.col(ROLES_COL) % 2) == 1)
-                        .groupBy(GROUP_COL).agg(*aggs).collect())
+            trained = F.filter(F.array(*[F.when(roles_in(g) % 2 == 1, F.lit(g)) for g in range(self.n_groups)]),
+                               lambda g: g.isNotNull())
+            rows = (self.rows.select(F.explode(trained).alias("g"), "*").groupBy("g").agg(*aggs).collect())
             out = {}
             d = len(self.candidates)
             for r in rows:
@@ -256,7 +293,7 @@ class BatchLogistic:
                 const = np.array([r[f"lo{i}"] == r[f"hi{i}"] for i in range(d)]) | (sd <= 0)
                 sd = np.where(const, 1.0, sd)
                 inv = np.where(const, 0.0, 1.0 / sd)
-                out[int(r[GROUP_COL])] = GroupScaling(int(r["n"]), int(r["n_pos"] or 0),
+                out[int(r["g"])] = GroupScaling(round(r["n"]), round(r["n_pos"] or 0),
                                                       mean, inv, sd)
             self._scaling = out
         return self._scaling
@@ -274,13 +311,17 @@ class BatchLogistic:
             inv_sds[g] = s.inv_sd[used] if used else 0.0
         local = [(g, np.array([remap[int(c)] for c in cols], dtype=np.int64), w)
                  for g, cols, w in tasks]
+        bits = _role_columns_of(self.rows)
         spec = {"tasks": local, "means": list(means), "inv_sds": list(inv_sds),
-                "n_roles": self.n_roles}
-        groups = sorted({g for g, _, _ in tasks})
+                "role_columns": len(bits), "weighted": self.weighted}
+        groups = {g for g, _, _ in tasks}
         data = self.rows
-        if len(groups) < len(scaling):
-            data = data.where(F.col(GROUP_COL).isin(groups))
-        data = data.select(GROUP_COL, ROLES_COL, LABEL_COL,
+        if len(groups) < self.n_groups:
+            wanted = [0] * len(bits)
+            for column, bit in map(_place, groups):
+                wanted[column] |= ((1 << N_ROLES) - 1) << bit
+            data = data.where(reduce(or_, [F.col(c).bitwiseAND(F.lit(w)) != 0 for c, w in zip(bits, wanted) if w]))
+        data = data.select(*bits, LABEL_COL, *([WEIGHT_COL] if self.weighted else []),
                            *[F.col(self.candidates[c]) for c in used])
         partials = data.mapInArrow(_partial_sums(spec), _STATS_SCHEMA)
         tasks_between = math.isqrt(self._n_partitions() - 1) + 1
@@ -387,7 +428,7 @@ class BatchLogistic:
         k = len(cols) + 1
         base = 2 + k + k * (k + 1) // 2
         ns, sse, lls = [], [], []
-        for b in range(self.n_roles):
+        for b in range(N_ROLES):
             ns.append(int(round(vec[base + 3 * b])))
             sse.append(float(vec[base + 3 * b + 1]))
             lls.append(float(vec[base + 3 * b + 2]))
@@ -395,13 +436,18 @@ class BatchLogistic:
                          bool(st.get("converged", False)), st["iters"], ns, sse, lls)
 
 
-def model_rows(df: DataFrame, candidates: Sequence[str], roles: Column,
-               group: Column | None = None, label_col: str = "closed_flag") -> DataFrame:
-    """Shape prepared rows for ``BatchLogistic``: group, roles, label, candidates."""
-    return df.select((group if group is not None else F.lit(0)).cast("int").alias(GROUP_COL),
-                     roles.cast("int").alias(ROLES_COL),
-                     F.col(label_col).cast("double").alias(LABEL_COL),
-                     *[F.col(c).cast("double").alias(c) for c in candidates])
+def model_rows(df: DataFrame, candidates: Sequence[str], roles: Column | Sequence[Column],
+               label_col: str = "closed_flag", weight: Column | None = None,
+               keep: Sequence[str] = ()) -> DataFrame:
+    """Shape prepared rows for ``BatchLogistic``.
+
+    ``roles`` is the period bit mask of the only group, or one mask for each
+    group; ``keep`` names further columns to carry along.
+    """
+    masks = [roles] if isinstance(roles, Column) else roles
+    return df.select(*role_columns(masks), F.col(label_col).cast("double").alias(LABEL_COL),
+                     *([weight.cast("double").alias(WEIGHT_COL)] if weight is not None else []),
+                     *[F.col(c).cast("double").alias(c) for c in candidates], *keep)
 
 
 def probability(intercept: float, coefficients: Sequence[float],

@@ -15,7 +15,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator, Evaluator
 from pyspark.sql import functions as F
 
 from colsift.operators.logistic import (
-    GROUP_COL, LABEL_COL, ROLES_COL, BatchLogistic, FitResult, FitTask, probability)
+    LABEL_COL, BatchLogistic, FitResult, FitTask, probability, roles_in)
 
 METRICS = ("brier", "log_loss")
 
@@ -117,7 +117,7 @@ class EvaluatorScorer(SubsetScorer):
         names = [self.batch.candidates[c] for c in fit.task.cols]
         chance = probability(fit.intercept, fit.coefficients, names)
         rows = (self.batch.rows
-                .where((F.col(GROUP_COL) == key[0]) & (F.col(ROLES_COL).bitwiseAND(1 << self.role) > 0))
+                .where(roles_in(key[0]).bitwiseAND(1 << self.role) > 0)
                 .select(F.col(LABEL_COL).alias("label"), chance.alias("probability"))
                 .withColumn("rawPrediction", F.col("probability"))
                 .withColumn("prediction", (F.col("probability") >= 0.5).cast("double")))

@@ -5,6 +5,9 @@ false) whose date lies in a period, with a 0/1 label and every candidate
 finite.  Each period is staged as a date-partitioned table; the model rows
 are the union of the staged periods, tagged with a period bit, and cached,
 because every Newton pass of a search reads them again.
+
+Jobs that fit many groups of rows at once (segments, runs, windows of time) scan
+the panel once and keep each row once, whatever the number of groups it is in.
 """
 
 from __future__ import annotations
@@ -12,14 +15,16 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colsift.operators.logistic import GROUP_COL, LABEL_COL as MODEL_LABEL, ROLES_COL, BatchLogistic
+from colsift.operators.logistic import LABEL_COL as MODEL_LABEL, WEIGHT_COL, BatchLogistic, model_rows, roles_in
 from colsift.operators.prepare import (
     DATE_COL, LABEL_COL, complete_rows_condition, filter_segment,
-    in_period, tag_segments, usable)
+    in_period, period_roles, predicate, usable)
 from colsift.operators.scoring import ROLE_NAMES
 from colsift.sources.config import (
     PANEL, Period, RunConfig, SegmentRule, load_run, load_segment_rules, read_table)
@@ -97,9 +102,10 @@ class ModelData:
     periods: dict[str, Period]
     staged: list[StagedTable] = field(default_factory=list)
     counts: dict[tuple[int, int], tuple[int, int]] = field(default_factory=dict)
+    n_groups: int = 1
 
     def batch(self, **kw) -> BatchLogistic:
-        return BatchLogistic(self.rows, self.candidates, n_roles=len(ROLE_NAMES), **kw)
+        return BatchLogistic(self.rows, self.candidates, n_groups=self.n_groups, **kw)
 
     def count(self, role: int, group: int = 0) -> tuple[int, int]:
         """(rows, positive labels) of a period (and group)."""
@@ -121,50 +127,57 @@ class ModelData:
 def cached_with_counts(data: ModelData) -> ModelData:
     """Cache the model rows, spread evenly over the tasks, and count them from the cache."""
     data.rows = data.rows.hint("rebalance").cache()
-    rows = (data.rows.groupBy(GROUP_COL, ROLES_COL)
-                .agg(F.count(F.lit(1)).alias("n"), F.sum(MODEL_LABEL).alias("pos")).collect())
+    roles = F.posexplode(F.array(*[roles_in(g) for g in range(data.n_groups)])).alias("group", "roles")
+    weight = F.col(WEIGHT_COL) if WEIGHT_COL in data.rows.columns else F.lit(1.0)
+    rows = (data.rows.select(roles, weight.alias("w"), MODEL_LABEL).where("roles > 0").groupBy("group", "roles")
+                .agg(F.sum("w").alias("n"), F.sum(F.col("w") * F.col(MODEL_LABEL)).alias("pos")).collect())
     counts: dict[tuple[int, int], list[int]] = {}
     for r in rows:
         for b in range(len(ROLE_NAMES)):
-            if r[ROLES_COL] >> b & 1:
-                c = counts.setdefault((r[GROUP_COL], b), [0, 0])
-                c[0] += r["n"]
+            if r["roles"] >> b & 1:
+                c = counts.setdefault((r["group"], b), [0, 0])
+                c[0] += int(r["n"])
                 c[1] += int(r["pos"] or 0)
     data.counts = {k: (v[0], v[1]) for k, v in counts.items()}
     return data
 
 
 def model_data(spark: SparkSession, prepared: DataFrame, candidates: Sequence[str],
-               periods: dict[str, Period], prefix: str, stage: bool = True,
-               group_col: str | None = None, date_col: str = DATE_COL) -> ModelData:
-    """Stage each period of ``prepared`` and cache the union as model rows.
-
-    ``prepared`` holds complete rows; ``group_col`` (an int column) keys
-    independent models, such as one per segment, and then the staged tables
-    have a folder per group instead of one per date.
-    """
-    keep = [date_col, LABEL_COL, *candidates] + ([group_col] if group_col else [])
-    keep = list(dict.fromkeys(keep))
+               periods: dict[str, Period], prefix: str, stage: bool = True, date_col: str = DATE_COL) -> ModelData:
+    """Stage each period of ``prepared`` (complete rows) and cache the union as model rows."""
+    keep = list(dict.fromkeys([date_col, LABEL_COL, *candidates]))
     parts, staged = [], []
     sets = {name: prepared.where(in_period(periods[name], date_col)).select(*keep)
             for name in ROLE_NAMES if name in periods}
     try:
         if stage:
-            tables = stage_many(spark, sets, prefix, partition_col=group_col or date_col)
+            tables = stage_many(spark, sets, prefix, partition_col=date_col)
             staged = list(tables.values())
             sets = {name: t.read() for name, t in tables.items()}
         for bit, name in enumerate(ROLE_NAMES):
             if name in sets:
-                parts.append(sets[name].withColumn(ROLES_COL, F.lit(1 << bit)))
-        union = parts[0]
-        for p in parts[1:]:
-            union = union.unionByName(p)
-        rows = union.select(
-            (F.col(group_col) if group_col else F.lit(0)).cast("int").alias(GROUP_COL),
-            F.col(ROLES_COL).cast("int").alias(ROLES_COL),
-            F.col(LABEL_COL).cast("double").alias(MODEL_LABEL),
-            *[F.col(c).cast("double").alias(c) for c in candidates])
-        return cached_with_counts(ModelData(rows, list(candidates), dict(periods), staged))
+                parts.append(model_rows(sets[name], candidates, F.lit(1 << bit)))
+        return cached_with_counts(ModelData(reduce(DataFrame.unionByName, parts), list(candidates), dict(periods), staged))
+    except BaseException:
+        for t in staged:
+            t.release()
+        raise
+
+
+def grouped_data(spark: SparkSession, df: DataFrame, candidates: Sequence[str], roles: Sequence[Column],
+                 prefix: str, stage: bool = True, weight: Column | None = None) -> ModelData:
+    """Model rows of many groups at once: one scan, and one stored copy of each row.
+
+    ``roles`` has one expression for each group: the bits of the periods in which it
+    has the row, 0 or NULL if in none.  Rows in no group are dropped.  A row's
+    candidates need to be finite only for the groups that it is in.
+    """
+    rows = model_rows(df.where(reduce(or_, [F.coalesce(r, F.lit(0)) > 0 for r in roles])), candidates, roles,
+                      weight=weight, keep=[DATE_COL] if stage else [])
+    staged = [StagedTable(spark, rows, prefix)] if stage else []
+    try:
+        rows = staged[0].read().drop(DATE_COL) if stage else rows
+        return cached_with_counts(ModelData(rows, list(candidates), {}, staged, n_groups=len(roles)))
     except BaseException:
         for t in staged:
             t.release()
@@ -234,13 +247,12 @@ def check_counts(data: ModelData, label: str, group: int = 0) -> None:
 def segment_data(spark: SparkSession, data_dir: str, candidates: Sequence[str],
                  periods: dict[str, Period], rules: Sequence[SegmentRule] | None = None,
                  stage: bool = True, source: DataFrame | None = None) -> tuple[ModelData, list[SegmentRule]]:
-    """Model rows of every active segment at once, grouped by segment index.
+    """Model rows of every active segment at once; a group is a segment's place in the list.
 
-    A panel row joins every segment whose predicate it satisfies.
+    A panel row joins every segment whose predicate it satisfies. A predicate
+    that does not parse or names unknown columns matches nothing.
     """
     rules = list(rules) if rules is not None else load_segment_rules(spark, data_dir)
     df = source if source is not None else panel(spark, data_dir)
-    prepared = complete_rows(df, None, candidates, periods)
-    tagged = tag_segments(prepared, rules, index_col="_segment")
-    return model_data(spark, tagged, candidates, periods, "segments", stage=stage,
-                      group_col="_segment"), rules
+    roles = [F.when(predicate(r), period_roles(periods)) if usable(df, r) else F.lit(0) for r in rules]
+    return grouped_data(spark, complete_rows(df, None, candidates, periods), candidates, roles, "segments", stage), rules

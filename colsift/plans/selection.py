@@ -20,16 +20,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colsift.operators.joins import inner_join
-from colsift.operators.logistic import FitTask
-from colsift.operators.prepare import DATE_COL, ENTITY_COL, KEY_COLS, LABEL_COL
+from colsift.operators.logistic import FitResult, FitTask
+from colsift.operators.prepare import (
+    DATE_COL, ENTITY_COL, KEY_COLS, LABEL_COL, complete_rows_condition, period_roles, predicate, usable)
 from colsift.operators.scoring import ROLE_NAMES, EvaluatorScorer, SubsetScorer, area_under_roc
 from colsift.operators.search import SearchResult, SearchSettings, run_searches
 from colsift.plans.prepared import (
     STANDARD_RUN, STANDARD_SEGMENT, STANDARD_TEST, STANDARD_TRAIN, RunRejected, check_counts,
-    panel, run_data, segment_data, settings_problems)
+    grouped_data, panel, run_data, segment_data, settings_problems)
 from colsift.session import checkpoint_root
 from colsift.sources.config import (
-    RunConfig, latest_model, load_registry, load_run, load_runs, load_segment_rules)
+    RunConfig, SegmentRule, latest_model, load_registry, load_run, load_runs, load_segment_rules)
 from colsift.sources.results import is_complete, next_version, write_failure, write_results_json
 
 TRACE_SCHEMA = "step int, features array<string>, n_features int, score double"
@@ -300,96 +301,93 @@ def selected_model_coefficients(spark: SparkSession, data_dir: str, run_name: st
 def all_runs_data(spark: SparkSession, data_dir: str, runs: Sequence[RunConfig]):
     """Model rows of several runs at once, one group per run.
 
-    Each run keeps its own segment, periods and complete-row filter; rows are
-    tagged with the run's index and its period bits, and the candidate
-    columns are the union of the runs' lists.
+    Each run keeps its own segment, periods and complete-row filter. A row is
+    read and stored once for all runs, and the candidate columns are the union
+    of the runs' lists.
     """
-    from colsift.operators.prepare import period_roles
-    from colsift.plans.prepared import ModelData, cached_with_counts, complete_rows
-    from colsift.operators.logistic import GROUP_COL, model_rows
-    from colsift.sources.snapshots import StagedTable
     rules = {r.name: r for r in load_segment_rules(spark, data_dir)}
     union = list(dict.fromkeys(c for run in runs for c in run.candidates))
-    df = panel(spark, data_dir)
-    parts = []
-    for i, run in enumerate(runs):
-        rows = complete_rows(df, rules[run.segment_name], run.candidates, run.periods())
-        parts.append(model_rows(rows, union, period_roles(run.periods()), group=F.lit(i)))
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    staged = StagedTable(spark, rows, "runs", partition_col=GROUP_COL)
-    try:
-        return cached_with_counts(ModelData(staged.read(), union, {}, [staged])), union
-    except BaseException:
-        staged.release()
-        raise
+    roles = [F.when(predicate(rules[run.segment_name]) & complete_rows_condition(run.candidates),
+                    period_roles(run.periods())) for run in runs]
+    return grouped_data(spark, panel(spark, data_dir), union, roles, "runs"), union
 
 
-def variable_selection_all_runs(spark: SparkSession, data_dir: str,
-                                output_root: str | None = None) -> DataFrame:
-    """Every configured run's trace, or one error row (step -1) for a run that cannot run.
+def search_all_runs(spark: SparkSession, data_dir: str) -> dict[str, SearchResult | str]:
+    """Search every configured run in lock step: its result, or its error text.
 
-    Valid runs are searched in lock step over one cached set of rows, so a
-    round costs one set of passes whatever the number of runs; each run's
-    result equals running it alone.  Each trace is published as JSON under
-    its run name and each failure as a (msg, app_id) row.
+    All runs share one cached set of rows, so a round costs one set of passes
+    whatever their number; each result equals that of the run alone.
     """
-    output_root = output_root or results_root(spark)
-    runs = list(load_runs(spark, data_dir).values())
-    rules = {r.name for r in load_segment_rules(spark, data_dir)}
-    cols = panel(spark, data_dir).columns
-    errors: dict[str, str] = {}
-    valid = []
-    from colsift.operators.prepare import usable
     rule_of = {r.name: r for r in load_segment_rules(spark, data_dir)}
     df = panel(spark, data_dir)
-    for run in runs:
-        problems = settings_problems(run, cols, rules)
+    out: dict[str, SearchResult | str] = {}
+    valid = []
+    for run in load_runs(spark, data_dir).values():
+        problems = settings_problems(run, df.columns, set(rule_of))
         if not problems and not usable(df, rule_of[run.segment_name]):
             problems = [f"bad_predicate:{run.segment_name}"]
-        if problems:
-            errors[run.run_name] = f"run {run.run_name}: " + ", ".join(problems)
-        else:
+        out[run.run_name] = f"run {run.run_name}: " + ", ".join(problems)
+        if not problems:
             valid.append(run)
-    results = {}
-    if valid:
-        data, union = all_runs_data(spark, data_dir, valid)
-        with data:
-            groups, ids, maps = {}, {}, {}
-            for i, run in enumerate(valid):
-                try:
-                    check_counts(data, f"run {run.run_name}", group=i)
-                except RunRejected as exc:
-                    errors[run.run_name] = str(exc)
-                    continue
-                groups[run.run_name] = settings_of(run)
-                ids[run.run_name] = i
-                maps[run.run_name] = [union.index(c) for c in run.candidates]
-            if groups:
-                scorer = SubsetScorer(data.batch(), group_ids=ids, index_maps=maps)
-                results = run_searches(groups, scorer)
+    if not valid:
+        return out
+    data, union = all_runs_data(spark, data_dir, valid)
+    with data:
+        groups, ids, maps = {}, {}, {}
+        for i, run in enumerate(valid):
+            try:
+                check_counts(data, f"run {run.run_name}", group=i)
+            except RunRejected as exc:
+                out[run.run_name] = str(exc)
+                continue
+            groups[run.run_name] = settings_of(run)
+            ids[run.run_name] = i
+            maps[run.run_name] = [union.index(c) for c in run.candidates]
+        results = run_searches(groups, SubsetScorer(data.batch(), group_ids=ids, index_maps=maps)) if groups else {}
+    for name, res in results.items():
+        out[name] = f"run {name}: {res.error}" if res.error else res
+    return out
+
+
+def variable_selection_all_runs(spark: SparkSession, data_dir: str,
+                                output_root: str | None = None) -> DataFrame:
+    """Every configured run's trace, or one error row (step -1) for a run that cannot run.
+
+    Each trace is published as JSON under its run name and each failure as a
+    (msg, app_id) row.
+    """
+    output_root = output_root or results_root(spark)
     rows = []
-    for run in runs:
-        res = results.get(run.run_name)
-        if res is not None and res.error:
-            errors[run.run_name] = f"run {run.run_name}: {res.error}"
-        if run.run_name in errors:
-            write_failure(spark, output_root, errors[run.run_name])
-            rows.append((run.run_name, -1, None, None, None, errors[run.run_name]))
+    for name, res in search_all_runs(spark, data_dir).items():
+        if isinstance(res, str):
+            write_failure(spark, output_root, res)
+            rows.append((name, -1, None, None, None, res))
             continue
-        trace = [(run.run_name, *r) for r in res.trace_rows()]
-        write_results_json(spark, spark.createDataFrame(trace, RUN_TRACE_SCHEMA), output_root, run.run_name)
+        trace = [(name, *r) for r in res.trace_rows()]
+        write_results_json(spark, spark.createDataFrame(trace, RUN_TRACE_SCHEMA), output_root, name)
         rows += [(*r, None) for r in trace]
     return spark.createDataFrame(rows, RUN_TRACE_SCHEMA + ", error string")
 
 
+@dataclass
+class SegmentSelection:
+    """A segment's search and its final model, or why there is none."""
+    rule: SegmentRule
+    result: SearchResult | None = None
+    fit: FitResult | None = None
+    error: str | None = None
+
+    @property
+    def features(self) -> list[str]:
+        return self.result.settings.features(self.result.trace[-1].subset)
+
+
 def selection_by_segment(spark: SparkSession, data_dir: str, run_name: str = STANDARD_RUN,
-                         output_root: str | None = None) -> dict[str, SearchResult | str]:
+                         output_root: str | None = None) -> list[SegmentSelection]:
     """One search per active segment with one run's settings, in lock step.
 
     Rows are tagged with every segment they match and fitted per segment in
-    shared passes.  Returns each segment's result, or its error text.
+    shared passes.
     """
     run = load_run(spark, data_dir, run_name)
     problems = settings_problems(run, panel(spark, data_dir).columns)
@@ -397,40 +395,35 @@ def selection_by_segment(spark: SparkSession, data_dir: str, run_name: str = STA
         raise RunRejected(f"run {run.run_name}: " + ", ".join(problems))
     output_root = output_root or results_root(spark)
     data, rules = segment_data(spark, data_dir, run.candidates, run.periods())
-    out: dict[str, SearchResult | str] = {}
+    out = [SegmentSelection(rule) for rule in rules]
     with data:
-        groups, ids = {}, {}
-        for i, rule in enumerate(rules):
+        groups = {}
+        for i, segment in enumerate(out):
             try:
-                check_counts(data, f"segment {rule.name}", group=i)
-                groups[rule.name] = settings_of(run)
-                ids[rule.name] = i
+                check_counts(data, f"segment {segment.rule.name}", group=i)
+                groups[i] = settings_of(run)
             except RunRejected as exc:
-                out[rule.name] = str(exc)
-        results = run_searches(groups, SubsetScorer(data.batch(), group_ids=ids)) if groups else {}
-    for rule in rules:
-        res = results.get(rule.name)
-        if res is None:
-            continue
+                segment.error = str(exc)
+        scorer = SubsetScorer(data.batch())
+        results = run_searches(groups, scorer) if groups else {}
+    for i, res in results.items():
         if res.error:
-            out[rule.name] = res.error
+            out[i].error = res.error
             continue
-        out[rule.name] = res
-        trace = spark.createDataFrame([(rule.name, *r) for r in res.trace_rows()],
-                                      "segment_name string, " + TRACE_SCHEMA)
-        write_results_json(spark, trace, output_root, f"{run.run_name}__{rule.name}")
-    return {r.name: out[r.name] for r in rules}
+        out[i].result, out[i].fit = res, scorer.result(i, res.trace[-1].subset)
+        name = out[i].rule.name
+        trace = spark.createDataFrame([(name, *r) for r in res.trace_rows()], "segment_name string, " + TRACE_SCHEMA)
+        write_results_json(spark, trace, output_root, f"{run.run_name}__{name}")
+    return out
 
 
 def variable_selection_by_segment(spark: SparkSession, data_dir: str,
                                   run_name: str = STANDARD_RUN) -> DataFrame:
     """Per-segment traces; a segment that cannot run gives one step -1 row."""
     rows = []
-    for name, res in selection_by_segment(spark, data_dir, run_name).items():
-        if isinstance(res, str):
-            rows.append((name, -1, None, None, None))
-        else:
-            rows += [(name, *r) for r in res.trace_rows()]
+    for segment in selection_by_segment(spark, data_dir, run_name):
+        traced = [(-1, None, None, None)] if segment.error else segment.result.trace_rows()
+        rows += [(segment.rule.name, *r) for r in traced]
     return spark.createDataFrame(rows, "segment_name string, " + TRACE_SCHEMA)
 
 
@@ -441,9 +434,7 @@ def selection_summary_by_feature(spark: SparkSession, data_dir: str,
     Segments that could not run are not counted.
     """
     run = load_run(spark, data_dir, run_name)
-    finals = [set(res.settings.features(res.trace[-1].subset))
-              for res in selection_by_segment(spark, data_dir, run_name).values()
-              if not isinstance(res, str)]
+    finals = [set(s.features) for s in selection_by_segment(spark, data_dir, run_name) if not s.error]
     n = len(finals)
     rows = []
     for c in run.candidates:

@@ -12,7 +12,7 @@ import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import functions as F
 
-from colsift.operators.logistic import GROUP_COL, LABEL_COL, ROLES_COL, BatchLogistic, FitTask
+from colsift.operators.logistic import BatchLogistic, FitTask, model_rows
 from colsift.operators.metrics import rank_auc
 from colsift.plans import models, reports, scans, selection
 from colsift.sources.config import load_run
@@ -27,7 +27,7 @@ def own_data(sf0001):
     """A copy of the small tables that a test may change."""
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for name in ("loan_observations", "segment_rules", "selection_runs"):
-        shutil.copy(os.path.join(sf0001, f"{name}.parquet"), folder)
+        shutil.copyfile(os.path.join(sf0001, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
     return folder
 
 
@@ -112,9 +112,10 @@ def test_one_and_many_partitions_fit_alike_and_separated_fits_end(spark):
     x, noise = rng.normal(size=400), rng.normal(size=400)
     rows = [(0, 3, float(a > 0), float(a), float(b)) for a, b in zip(x, noise)]
     rows += [(1, 3, float(a + b > 0), float(a), float(b * b)) for a, b in zip(x, noise)]
-    df = spark.createDataFrame(rows, f"{GROUP_COL} int, {ROLES_COL} int, {LABEL_COL} double, a double, b double")
+    df = spark.createDataFrame(rows, "g int, r int, y double, a double, b double")
+    df = model_rows(df, ["a", "b"], [F.when(F.col("g") == g, F.col("r")) for g in (0, 1)], "y")
     tasks = [FitTask(0, (0,)), FitTask(0, (1,)), FitTask(1, (0,)), FitTask(1, (0, 1))]
-    one, many = ([r for r in BatchLogistic(df.repartition(n).cache(), ["a", "b"], n_roles=2).fit(tasks)] for n in (1, 40))
+    one, many = ([r for r in BatchLogistic(df.repartition(n).cache(), ["a", "b"], n_groups=2).fit(tasks)] for n in (1, 40))
     for p, q in zip(one, many):
         assert p.converged and q.converged and abs(p.brier(1) - q.brier(1)) < 1e-9
     assert one[0].brier(1) < 1e-9
@@ -155,7 +156,8 @@ def test_mean_squared_error_as_evaluator_gives_the_usual_search(spark, sf0001):
 
 
 def test_half_set_backtest_and_unusable_rule_are_reported(spark, own_data, sf0001):
-    shutil.copy(os.path.join(sf0001, "feature_extract_csv.parquet"), own_data)
+    name = "feature_extract_csv.parquet"
+    shutil.copyfile(os.path.join(sf0001, name), os.path.join(own_data, name))
     runs = spark.read.parquet(f"{own_data}/selection_runs.parquet").toPandas()
     runs = runs[runs["run_name"] == "conf30_short"]
     runs["backtest_start"], runs["backtest_end"] = dt.date(2023, 7, 1), None
