@@ -44,7 +44,7 @@ def tables(spark):
         label = None if q == 7 and k % 3 else int(rng.random() < chance)
         date = day(q)
         rows.append((k % 900, date, dt.datetime(date.year, date.month, 4), "xy"[k % 5 == 0], label, float(rng.random()),
-                     None if k % 49 == 0 else float(a), math.nan if k % 70 == 0 else float(b), c))
+                     None if k % 49 == 0 else float(a), math.nan if k % 71 == 0 else float(b), c))
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     save = lambda data, schema, name: spark.createDataFrame(data, schema).write.parquet(f"{folder}/{name}.parquet")
     save(rows, PANEL, "loan_observations")
