@@ -30,8 +30,8 @@ ORC_OPTIONS = {
     "orc.bloom.filter.fpp": "0.01",
 }
 SCHEMA = "doc_id long, part int, earlier long, n_tokens long, ids array<int>"
-#: Words whose ids a worker remembers, which takes about 100 MB.
-REMEMBERED = 500_000
+#: Words whose ids a worker remembers, which takes about 200 MB.
+REMEMBERED = 1_000_000
 #: Characters at which Python parts words, but which have tokens of their own.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 WORDS = re.compile(rf"[\S{SEPARATORS}]+")
@@ -63,7 +63,8 @@ class WordEncoder(dict):
             self[word] = self.older.pop(word)
             return self[word]
         bare = word.rstrip(".,")
-        if bare and bare != word and bare.isalpha():
+        # Some letters become a letter and a mark, which the tokenizer may join to what follows.
+        if bare != word and bare.isalpha() and (bare.isascii() or self.normal(bare).isalpha()):
             ids = self[bare] + self[word[len(bare):]]
         elif word.isalpha() and (low := self.normal(word)).isalpha():
             unit = low if low.isascii() else self.as_bytes(low)[0][0]

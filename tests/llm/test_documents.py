@@ -42,7 +42,7 @@ def test_token_files_give_back_every_id_in_order(spark, documents):
 def test_remembered_words_are_encoded_like_whole_texts():
     encoder = token_files.WordEncoder(VOCABULARY, remembered=6)
     for text in ("It's the CAFÉ, état... don't!! 42 Straße ΟΔΟΣ İstanbul", "a_b x,y. the the,", "ﬁn 東京.,",
-                 "ab\x1ccd \x1d e\x1f\x1e\n\x1c"):
+                 "ab\x1ccd \x1d e\x1f\x1e\n\x1c", "TÜRKİYE BELEDİYESİ. TARİHİ, 2020", "क\u095c, \u095c. ব\u09dc,."):
         for _ in range(2):
             assert np.frombuffer(encoder.encode(text), dtype="<u4").tolist() == plain_ids(text)
 
