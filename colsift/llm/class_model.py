@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, functions as F
 
-from colsift.llm.staging import staged
+from colsift.llm.staging import Staged, staged
 
 #: The end of a text, a token like any other. No word has white space.
 END = "\n"
@@ -207,14 +207,17 @@ def number_texts(docs: DataFrame, words: Words) -> DataFrame:
                      pa.array([line[a:b].tobytes() for a, b in zip(starts, ends)], type=pa.binary())],
                     [c.split()[0] for c in NUMBERED.split(", ")])
 
-    texts = staged(docs.select("doc_id", "held_out", "text").mapInArrow(
+    written = Staged(docs.select("doc_id", "held_out", "text").mapInArrow(
         encoded, "key long, doc_id long, held_out boolean, numbers binary, others array<string>"), "encoded")
+    texts = written.table
     number = F.coalesce("number", F.lit(words.size) + ending("word"))
     others = (texts.select("key", F.posexplode("others").alias("place", "word")).join(words.table, "word", "left")
               .groupBy("key").agg(F.array_sort(F.collect_list(F.struct(
                   "place", number.alias("number"), F.coalesce("n", F.lit(0)).alias("n")))).alias("joined")))
-    return staged(texts.drop("others").join(others, "key", "left").select("doc_id", "held_out", "numbers", "joined")
-                  .mapInArrow(filled, NUMBERED), "numbered")
+    numbered = staged(texts.drop("others").join(others, "key", "left").select("doc_id", "held_out", "numbers", "joined")
+                      .mapInArrow(filled, NUMBERED), "numbered")
+    written.delete()
+    return numbered
 
 
 def _pack(codes: np.ndarray, times: np.ndarray) -> bytes:

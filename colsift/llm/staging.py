@@ -16,11 +16,23 @@ def staged_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{unique_suffix()}"
 
 
+class Staged:
+    """A table written in the shared folder, whose files can be deleted when it has served."""
+
+    def __init__(self, df: DataFrame, name: str):
+        self.spark, self.path = df.sparkSession, staged_path(df.sparkSession, name)
+        df.write.option("compression", "zstd").parquet(self.path)
+        self.table = self.spark.read.schema(df.schema).parquet(self.path)
+
+    def delete(self) -> None:
+        """Delete the files that this object wrote. What was worked out from them must be written by now."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet in the shared folder and return the written table."""
-    path = staged_path(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return Staged(df, name).table
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
