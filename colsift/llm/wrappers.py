@@ -29,8 +29,8 @@ UNSHOWN = re.compile(
     r"|<(script|style|noscript|template|svg|iframe|title|textarea|select|button|object|canvas|audio|video)(?=[\s/>])"
     r".*?(?:</\1\s*>|\Z)", re.S | re.I)
 TOKEN = re.compile(
-    rf"([^<]+)|<(?:(/?)([a-zA-Z][\w:-]*+)"
-    r"""([^>"']*(?:(?:"[^"]*"|'[^']*')[^>"']*)*)>?|!--.*?(?:-->|\Z)|[!?][^>]*>?|())""", re.S)
+    r"([^<]+|<(?![a-zA-Z/!?]))|<(?:(/?)([a-zA-Z][\w:-]*+)"
+    r"""([^>=]*+(?:=\s*+(?:"[^"]*"|'[^']*')?+[^>=]*+)*+)>?|!--.*?(?:-->|\Z)|[!?][^>]*>?|())""", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 
@@ -56,8 +56,10 @@ AROUND_NAMES = re.compile(
     r"related|recommended|recommendations|pagination|pager|logins?|signup|search|forms?|"
     r"contentinfo|complementary|copyright|disclaimers?)\b")
 
-#: Names such as "has-sidebar" speak of the page's layout.
-LAYOUT = re.compile(r"\b(?:has|with|no|without) \w+")
+#: Names such as "has-sidebar" and "comments-open" speak of the page's layout and state.
+LAYOUT = re.compile(r"\b(?:has|with|no|without) \w+|\b(?:comments?|ads?) (?:open|closed|allowed|on|off|enabled|disabled|free)\b")
+#: Elements nested deeper than this lie flat in the one above them, as in browsers.
+DEEPEST = 200
 
 #: A slot needs so many pages before its text can count as constant.
 LEAST_PAGES = 3
@@ -116,7 +118,8 @@ def parse(html: str | None) -> Node:
     """A page's tree of blocks.
 
     Inline elements are part of the text around them. Neighbours of one name
-    are one node, so pages with few and with many paragraphs are alike.
+    are one node, so pages with few and with many paragraphs are alike. Very long
+    texts are kept whole, and so is text nested deeper than the tree goes.
     """
     root = Node("html")
     open_tags, nodes = ["html"], [root]
@@ -171,7 +174,7 @@ def parse(html: str | None) -> Node:
             continue
         name, hidden, around = _element(tag, attributes)
         top = nodes[-1]
-        if name == "text" == top.name:
+        if name == "text" == top.name or len(nodes) > DEEPEST and (top.around or not around):
             node = top
         elif top.kids and top.kids[-1].name == name and not hidden:
             node = top.kids[-1]

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from colsift.llm import decontamination, language_id, mixing, simhash, token_files
 from colsift.llm.queries import END_ID, VOCABULARY
-from colsift.llm.staging import fresh_name, read_table, staged
+from colsift.llm.staging import Staged, read_table
 
 #: Workers that also served the earlier stages have less memory left for words.
 REMEMBERED_WORDS = 160_000
@@ -41,10 +41,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents until the sources have their target weights."""
-    size = fresh_name(docs, "size")
-    plan = mixing.mixed(docs.withColumn(size, mixing.word_count(F.col("text"))), size)
-    copies = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
-    return plan.where("copies > 0").select(*docs.columns, copies.alias("copy")).drop("copy")
+    # Documents travel whole in one column, so their columns can have any names.
+    rows = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"), F.struct("*").alias("document"))
+    plan = mixing.mixed(rows, "size").where("copies > 0")
+    return plan.select("document", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("document.*")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -65,7 +65,12 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents``; returns the index of the token files."""
-    docs = read_table(spark, data_dir, "documents")
+    docs, before = read_table(spark, data_dir, "documents"), None
     for _, stage in STAGES[:-1]:
-        docs = staged(stage(spark, docs, data_dir), "pipeline")
-    return STAGES[-1][1](spark, docs, data_dir)
+        kept = Staged(stage(spark, docs, data_dir), "pipeline")
+        if before:
+            before.delete()
+        docs, before = kept.table, kept
+    index = STAGES[-1][1](spark, docs, data_dir)
+    before.delete()
+    return index

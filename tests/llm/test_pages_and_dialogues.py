@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from colsift.llm import perspectives, url_rules, wrappers
@@ -43,6 +44,22 @@ def test_what_is_not_shown_ends_where_it_should(between):
     assert wrappers.main_text(page, None) == "one\ntwo"
 
 
+def test_ordinary_html_keeps_its_text():
+    text = lambda html: wrappers.main_text(wrappers.parse(html), None)
+    assert text("<p title=Bob's>one</p><p>it's two</p>") == "one\nit's two"
+    assert text("<p>if a < b and b <c, 1<2</p>") == "if a < b and b"
+    assert text('<p data-x="a>b" title=\'c>"\' alt = "=">one</p>two') == "one\ntwo"
+    assert text('<body class="ads-free"><article class="post comments-open"><p>one</p></article>') == "one"
+
+
+def test_deeply_nested_pages_are_read_whole(spark):
+    # Made-up pages; the menu lies deeper than the tree goes.
+    page = "<div>" * 5000 + "<p>deep {0}</p><nav><div><p>Menu</p></div></nav>" + "<p>end {0}</p>" + "</div>" * 5000 + "<p>after {0}"
+    df = spark.createDataFrame([(k, "http://deep.example/", page.format(k)) for k in range(5)], "page_id int, url string, html string")
+    got = {r.page_id: r.text for r in wrappers.extract_articles(df).collect()}
+    assert got == {k: f"deep {k}\nend {k}\nafter {k}" for k in range(5)}
+
+
 def test_the_longest_site_rule_wins_and_topics_decide_the_rest(spark):
     urls = {"http://A.example.ORG/es/1?x": ("a.example.org", "/es/1", "example.org/es/", "block"),
             "https://example.org/en/12": ("example.org", "/en/12", "example.org/en/1", "block"),
@@ -85,3 +102,13 @@ def test_the_pipeline_runs_on_odd_and_empty_tables(spark, odd, empty):
         docs = kept.checkpoint()
     index = corpus_pipeline.STAGES[-1][1](spark, docs, odd)
     assert index.count() == docs.count() and (docs.count() > 500) != empty
+
+
+def test_mixing_leaves_columns_of_any_name_alone(spark, documents):
+    names = ["target", "source_size", "nth", "offset", "expected", "first", "before", "of_part", "of_group", "copy",
+             "copies", "size_", "document", "row"]
+    docs = documents.withColumns({name: F.lit(f"own {name}") for name in names})
+    mix = corpus_pipeline.mix_sources(spark, docs, "")
+    rows = mix.collect()
+    assert mix.columns == docs.columns and rows
+    assert all(r[name] == f"own {name}" for r in rows for name in names)
