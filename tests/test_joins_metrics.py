@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import itertools
+import math
 
 import numpy as np
 import pytest
 
-from colsift.operators.joins import inner_join
+from colsift.operators.joins import inner_join, latest_values
 from colsift.operators.metrics import calibration_bands, rank_auc
+from colsift.plans import extracts
 
 
 def test_join_pairs_every_row_of_a_heavy_key(spark):
@@ -44,3 +47,26 @@ def test_calibration_bands_put_one_in_the_top_band(spark):
     df = spark.createDataFrame([(1.0, 1), (0.95, 0), (0.05, 0)], "probability double, closed_flag int")
     got = {r.band: (r.n_rows, r.closed_rate) for r in calibration_bands(df).collect()}
     assert got == {9: (2, 0.5), 0: (1, 0.0)}
+
+
+def test_values_are_carried_forward_until_a_later_one(spark, sf0001):
+    rng = np.random.default_rng(21)
+    day = lambda k: dt.date(2022, 1, 1) + dt.timedelta(days=int(k))
+    rows = [(int(e), day(d), k) for k, (e, d) in enumerate(zip(rng.integers(0, 6, 300), rng.integers(0, 40, 300)))]
+    odd = [None, math.nan, math.inf]
+    side = [(int(e), day(d), odd[k % 9] if k % 9 < 3 else float(v), float(v) if k % 2 else None)
+            for k, (e, d, v) in enumerate(zip(rng.integers(0, 5, 60), rng.integers(0, 40, 60), rng.normal(size=60)))]
+    other = [(0, day(5), 7.0), (0, day(5), 9.0), (0, day(5), 9.0), (5, day(39), 1.0)]
+    sources = [(spark.createDataFrame(side, "e int, d date, x double, y double"), ("x", "y")),
+               (spark.createDataFrame(other, "e int, d date, z double"), ("z",))]
+    got = latest_values(spark.createDataFrame(rows, "e int, d date, k int"), sources, "e", "d").collect()
+    assert len(got) == len(rows)
+    known = {"x": [(e, d, x) for e, d, x, _ in side], "y": [(e, d, y) for e, d, _, y in side], "z": other}
+    for r in got:
+        for name, values in known.items():
+            best = max(((d, v) for e, d, v in values if e == r.e and d <= r.d and v is not None and math.isfinite(v)), default=None)
+            assert (r[name], r[f"{name}_age"]) == ((best[1], (r.d - best[0]).days) if best else (None, None))
+    carried = extracts.carry_partner_features_forward(spark, sf0001)
+    assert carried.count() == spark.read.parquet(f"{sf0001}/loan_observations.parquet").count()
+    same_day = carried.where("rate_lock_spread_age = 0").count()
+    assert 0 < same_day < carried.where("rate_lock_spread IS NOT NULL").count()
