@@ -140,10 +140,12 @@ def test_files_with_other_headers_fail_and_do_not_swap_columns(spark):
 def test_json_lines_with_trailing_text_or_nan(spark):
     # Made-up partner lines.
     lines = ['{"loannumber": 1, "benefit_amount": "NaN"}', '{"loannumber": 1} junk', '{"loannumber": 1},{"a": 2}',
+             '{"loannumber": -5}', '{"loannumber": "-5"}', '{"loannumber": 1.5}',
              ' {"loannumber": "2", "benefit_amount": "1.5"} ', "[1]", ""]
     got = parse_json_lines(spark.createDataFrame([(x,) for x in lines], "line string")).select(
         "loannumber", "benefit_amount", "_json_ok").collect()
-    assert got == [(1, None, True), (None, None, False), (None, None, False), (2, 1.5, True),
+    assert got == [(1, None, True), (None, None, False), (None, None, False), (-5, None, True),
+                   (None, None, True), (None, None, True), (2, 1.5, True),
                    (None, None, False), (None, None, False)]
 
 
