@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from colsift.llm import (class_model, decontamination, infilling, language_id, merkle, mixing, perspectives,
                          simhash, token_files, toxicity, url_rules, whitening, wrappers)
+from colsift.llm.ordering import broadcast_if_small
 from colsift.llm.staging import read_table
 
 VOCABULARY = "word_bpe_49k.json"
@@ -59,7 +60,8 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark item that a document contains, exact or edited, and where."""
     docs = read_table(spark, data_dir, "documents")
     found = decontamination.benchmark_matches(docs, read_table(spark, data_dir, "benchmark"))
-    return docs.select("doc_id", F.explode(found).alias("match")).select("doc_id", "match.*")
+    return (docs.select("doc_id", F.md5("text").alias("text_md5")).join(broadcast_if_small(found), "text_md5")
+            .select("doc_id", "item_id", "similarity", "first_word", "n_words"))
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:

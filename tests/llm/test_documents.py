@@ -121,19 +121,71 @@ def test_texts_without_letters_have_no_language(documents):
 def test_benchmark_items_are_found_exact_and_edited(spark):
     # Made-up items and documents.
     words = [f"w{k}" for k in range(40)]
-    item, other = " ".join(words), "one two"
+    item, other, short = " ".join(words), "one two", "alpha beta gamma delta epsilon"
     edited = " ".join("new" if k % 9 == 4 else w for k, w in enumerate(words))
     far = " ".join("new" if k % 3 == 1 else w for k, w in enumerate(words))
     docs = spark.createDataFrame([(1, f"Before. {item.upper()}! After"), (2, f"x y {edited} z"), (3, far), (4, None),
-                                  (5, ""), (6, "w1 w2 w3 " * 30), (7, other)], "doc_id int, text string")
-    bench = spark.createDataFrame([(10, item), (11, other), (12, None)], "item_id int, text string")
-    found = docs.select("doc_id", F.explode(decontamination.benchmark_matches(docs, bench)).alias("m")).collect()
-    got = {(r.doc_id, r.m.item_id): r.m for r in found}
-    assert set(got) == {(1, 10), (2, 10)}
-    assert (got[1, 10].similarity, got[1, 10].first_word, got[1, 10].n_words) == (1.0, 1, 40)
-    assert got[2, 10].similarity == 0.9
-    empty = decontamination.benchmark_matches(docs, bench.limit(0))
-    assert docs.where(F.size(empty) > 0).count() == 0
+                                  (5, ""), (6, "w1 w2 w3 " * 30), (7, other), (8, "So: alpha, beta, new delta epsilon."),
+                                  (9, item), (9, item), (None, "pad " * 100_000 + item)],
+                                 "doc_id int, text string").withColumn("words", F.lit("x")).withColumn("item", F.lit("y"))
+    bench = spark.createDataFrame([(10, item), (11, other), (12, None), (13, item), (14, short)], "item_id int, text string")
+    matches = decontamination.benchmark_matches(docs, bench)
+    found = docs.join(matches, F.md5("text") == F.col("text_md5")).collect()
+    got = {(r.doc_id, r.item_id): (r.similarity, r.first_word, r.n_words) for r in found}
+    assert got == {(1, 10): (1.0, 1, 40), (2, 10): (0.9, 2, 40), (8, 14): (0.8, 1, 5), (9, 10): (1.0, 0, 40),
+                   (None, 10): (1.0, 100_000, 40)} and len(found) == 6
+    kept = decontamination.without_matches(docs, bench)
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [3, 4, 5, 6, 7]
+    assert 7 not in {r.doc_id for r in decontamination.without_matches(docs, bench, least_words=1).collect()}
+    assert decontamination.without_matches(docs, bench.limit(0)).count() == 11
+    assert decontamination.without_matches(docs.limit(0), bench).count() == 0
+
+
+def plain_alignment(wanted, window):
+    """Score, matched words, added words and ends of the best local alignments, cell by cell."""
+    cells = {}
+    for i in range(len(wanted) + 1):
+        for j in range(len(window) + 1):
+            ways = [(0, 0, 0, j)]
+            if i and j:
+                score, matched, added, first = cells[i - 1, j - 1]
+                same = wanted[i - 1] == window[j - 1]
+                ways.append((score + (1 if same else -1), matched + same, added, first))
+            if i:
+                score, matched, added, first = cells[i - 1, j]
+                ways.append((score - 1, matched, added, first))
+            if j:
+                score, matched, added, first = cells[i, j - 1]
+                ways.append((score - 1, matched, added + 1, first))
+            cells[i, j] = max(ways, key=lambda way: way[0])
+    return max(cell[0] for cell in cells.values())
+
+
+def test_alignments_have_the_best_score_and_describe_their_passage():
+    random = np.random.default_rng(3)
+    for _ in range(200):
+        wanted, window = random.integers(0, 5, random.integers(1, 12)), random.integers(0, 5, random.integers(1, 20))
+        share, first, size = decontamination.align(wanted, window)
+        passage = window[first:first + size]
+        assert len(passage) == size and 0 <= share <= 1
+        assert plain_alignment(wanted, passage) == plain_alignment(wanted, window)
+    assert decontamination.align(np.array([1, 2, 3, 4]), np.array([9, 1, 2, 7, 3, 4, 9])) == (0.8, 1, 5)
+
+
+def test_every_similar_passage_keeps_a_seed():
+    random = np.random.default_rng(5)
+    for size in [*range(1, 30), 57, 400]:
+        length, needed = decontamination.seed_plan(size, 0.8)
+        assert length == 3 or size < 6
+        item = np.arange(size)
+        for _ in range(200):
+            changed = int(random.integers(0, size // 5 + 1))
+            added = int((size - changed) / 0.8 + 1e-9) - size
+            text = item.copy()
+            text[random.choice(size, changed, replace=False)] = -1
+            text = np.insert(text, np.sort(random.integers(0, size + 1, added)), -2)
+            kept = np.isin(decontamination.run_codes(item, length), decontamination.run_codes(text, length)).sum()
+            assert kept > size - length + 1 - needed
 
 
 def test_a_mix_meets_its_targets(spark):
