@@ -35,8 +35,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item, exact or edited."""
-    found = decontamination.benchmark_matches(docs, read_table(spark, data_dir, "benchmark"))
-    return docs.where(F.size(found) == 0)
+    return decontamination.without_matches(docs, read_table(spark, data_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
