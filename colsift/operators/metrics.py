@@ -71,6 +71,41 @@ def rank_auc(df: DataFrame, prob_col: str = "probability", label_col: str = "clo
                F.col("u") / (F.col("n_pos").cast("double") * F.col("n_neg"))).alias("auc"))
 
 
+def running_totals(df: DataFrame, group: list[str], order: str, amount: str, total: str) -> DataFrame:
+    """Add ``total``: the sum of ``amount`` over the group's rows with a smaller ``order``.
+
+    No two rows may share both. Rows are dealt out by ranges of group and order, so a group of
+    any size is spread over many tasks; totals of a group's earlier ranges are added afterwards.
+    """
+    rows = df.repartitionByRange(*group, order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    sums = rows.groupBy(*group, "_range").agg(F.sum(amount).alias("_sum"))
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = F.coalesce(F.sum("_sum").over(before.partitionBy(*group).orderBy("_range")), F.lit(0))
+    inside = F.coalesce(F.sum(amount).over(before.partitionBy(*group, "_range").orderBy(order)), F.lit(0))
+    return (rows.withColumn("_inside", inside).join(sums.select(*group, "_range", earlier.alias("_earlier")), [*group, "_range"])
+            .withColumn(total, F.col("_inside") + F.col("_earlier")).drop("_range", "_inside", "_earlier"))
+
+
+def auc_by_model(df: DataFrame, model: str = "model", score: str = "rawPrediction", label: str = "label") -> DataFrame:
+    """The exact area under the ROC curve of every model at once; ties count one half.
+
+    One row per model: ``model`` and ``auc``, which is null if all its rows have the same label.
+    """
+    counts = df.groupBy(F.col(model).alias("model"), F.col(score).alias("score")).agg(
+        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
+    # A model's scores are dealt out by ranges: ranked within each, then one row per range is left to rank.
+    ranges = counts.repartitionByRange("model", "score").withColumn("range", F.spark_partition_id())
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    below = F.coalesce(F.sum("neg").over(before.partitionBy("model", "range").orderBy("score")), F.lit(0))
+    won = F.col("pos").cast("double") * (below + F.col("neg") / 2.0)
+    ranges = ranges.withColumn("won", won).groupBy("model", "range").agg(
+        F.sum("won").alias("won"), F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+    earlier = F.coalesce(F.sum("neg").over(before.partitionBy("model").orderBy("range")), F.lit(0))
+    pairs = F.sum("pos").cast("double") * F.sum("neg")
+    return ranges.withColumn("won", F.col("won") + F.col("pos").cast("double") * earlier).groupBy("model").agg(
+        F.when(pairs > 0, F.sum("won") / pairs).alias("auc"))
+
+
 def calibration_bands(df: DataFrame, prob_col: str = "probability", label_col: str = "closed_flag",
                       n_bands: int = 10) -> DataFrame:
     """Per probability band floor(n * p) (1.0 in the top band): n_rows,

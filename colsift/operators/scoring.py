@@ -9,13 +9,18 @@ from __future__ import annotations
 
 from collections.abc import Hashable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from operator import or_
 
 import numpy as np
-from pyspark.ml.evaluation import BinaryClassificationEvaluator, Evaluator
+import pandas as pd
+from pyspark.ml.evaluation import Evaluator
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colsift.operators.logistic import (
-    LABEL_COL, BatchLogistic, FitResult, FitTask, probability, roles_in)
+    LABEL_COL, BatchLogistic, FitResult, FitTask, roles_in)
+from colsift.operators.metrics import auc_by_model
 
 METRICS = ("brier", "log_loss")
 
@@ -39,9 +44,18 @@ def _warm_start(prev: FitResult | None, cols: Sequence[int]) -> tuple[float, ...
     return tuple([float(prev.coef_std[0])] + [float(have.get(c, 0.0)) for c in cols])
 
 
-def area_under_roc() -> BinaryClassificationEvaluator:
-    """The exact area under the ROC curve; ties count one half."""
-    return BinaryClassificationEvaluator(numBins=0)
+class AreaUnderRoc(Evaluator):
+    """The exact area under the ROC curve; ties count one half. Not a number if all labels are equal."""
+
+    def _evaluate(self, dataset: DataFrame) -> float:
+        return self.evaluate_models(dataset.withColumn("model", F.lit(0))).get(0, float("nan"))
+
+    def evaluate_models(self, dataset: DataFrame) -> dict[int, float]:
+        """The area for each value of the column ``model``, all ranked together."""
+        return {r.model: float("nan") if r.auc is None else r.auc for r in auc_by_model(dataset).collect()}
+
+    def isLargerBetter(self) -> bool:
+        return True
 
 
 class SubsetScorer:
@@ -98,10 +112,12 @@ class SubsetScorer:
 class EvaluatorScorer(SubsetScorer):
     """Score subsets by any Spark ML evaluator; lower is better here too.
 
-    The models of a round are fitted together as usual.  The evaluator then
-    sees each one's scored rows with the columns ``label``, ``probability``,
-    ``rawPrediction`` (the probability again) and ``prediction`` (0 or 1).  Values of
-    which larger is better are negated.
+    The models of a round are fitted together as usual. The evaluator then
+    sees their scored rows with the columns ``label``, ``probability``,
+    ``rawPrediction`` (the probability again) and ``prediction`` (0 or 1). If it has a
+    method ``evaluate_models``, it judges all models of a round at once, told apart by the
+    column ``model``, and returns a value for each; else it is called once per model.
+    Values of which larger is better are negated.
     """
 
     def __init__(self, batch: BatchLogistic, evaluator: Evaluator, parallel: int = 8, **kw):
@@ -110,24 +126,46 @@ class EvaluatorScorer(SubsetScorer):
         self.parallel = parallel
         self.values: dict[tuple[int, frozenset], float | None] = {}
 
-    def _value(self, key: tuple[int, frozenset]) -> float | None:
-        fit = self.fits[key]
-        if not fit.ok or not fit.period_n[self.role]:
-            return None
-        names = [self.batch.candidates[c] for c in fit.task.cols]
-        chance = probability(fit.intercept, fit.coefficients, names)
-        rows = (self.batch.rows
-                .where(roles_in(key[0]).bitwiseAND(1 << self.role) > 0)
-                .select(F.col(LABEL_COL).alias("label"), chance.alias("probability"))
+    def _scored(self, keys: Sequence[tuple[int, frozenset]]) -> DataFrame:
+        """The judged rows of every model, numbered by its place in ``keys``."""
+        used = sorted({c for key in keys for c in self.fits[key].task.cols})
+        models = [(float(self.fits[key].intercept), [(used.index(c), float(w)) for c, w in zip(
+            self.fits[key].task.cols, self.fits[key].coefficients)]) for key in keys]
+
+        # Added up column by column: rows that are equal in a model's columns get exactly equal scores.
+        @F.pandas_udf("array<double>")
+        def chances(columns: pd.DataFrame) -> pd.Series:
+            values, found = columns.to_numpy(dtype=float).T[1:].copy(), np.empty((len(columns), len(models)))
+            for number, (intercept, weights) in enumerate(models):
+                logit = np.full(len(columns), intercept)
+                for column, weight in weights:
+                    logit += weight * values[column]
+                found[:, number] = 1 / (1 + np.exp(-np.clip(logit, -700, 700)))
+            return pd.Series(list(found))
+
+        judged = [roles_in(key[0]).bitwiseAND(1 << self.role) > 0 for key in keys]
+        columns = F.struct(F.lit(0.0).alias("none"), *[F.col(self.batch.candidates[c]).cast("double").alias(f"x{c}") for c in used])
+        return (self.batch.rows.where(reduce(or_, dict(zip((key[0] for key in keys), judged)).values()))
+                .select(F.col(LABEL_COL).alias("label"), F.array(*judged).alias("judged"),
+                        F.posexplode(chances.asNondeterministic()(columns)).alias("model", "probability"))
+                .where(F.get("judged", F.col("model"))).drop("judged")
                 .withColumn("rawPrediction", F.col("probability"))
                 .withColumn("prediction", (F.col("probability") >= 0.5).cast("double")))
-        value = self.evaluator.evaluate(rows)
-        return -value if self.evaluator.isLargerBetter() else value
+
+    def _evaluated(self, keys: Sequence[tuple[int, frozenset]]) -> list[float]:
+        if hasattr(self.evaluator, "evaluate_models"):
+            found = self.evaluator.evaluate_models(self._scored(keys))
+            return [found[number] for number in range(len(keys))]
+        with ThreadPoolExecutor(self.parallel) as pool:
+            return list(pool.map(lambda key: self.evaluator.evaluate(self._scored([key])), keys))
 
     def __call__(self, requests):
         self.fit(requests)
-        new = list({self._key(g, s) for g, s, _ in requests} - self.values.keys())
-        with ThreadPoolExecutor(self.parallel) as pool:
-            self.values.update(zip(new, pool.map(self._value, new)))
+        new = list({self._key(g, s): None for g, s, _ in requests if self._key(g, s) not in self.values})
+        usable = [key for key in new if self.fits[key].ok and self.fits[key].period_n[self.role]]
+        sign = -1 if self.evaluator.isLargerBetter() else 1
+        self.values.update(dict.fromkeys(new))
+        if usable:
+            self.values.update((key, sign * value) for key, value in zip(usable, self._evaluated(usable)))
         found = {(g, s): self.values[self._key(g, s)] for g, s, _ in requests}
         return {k: None if v is None or not np.isfinite(v) else float(v) for k, v in found.items()}

@@ -13,8 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colsift.functions.columns import all_finite, is_binary_label, month_start, utc_date
+from colsift.functions.columns import all_finite, is_binary_label, is_finite, month_start, utc_date
 from colsift.operators.joins import inner_join
+from colsift.operators.metrics import running_totals
 from colsift.operators.prepare import (
     DATE_COL, ENTITY_COL, KEY_COLS, LABEL_COL, LOAD_TS_COL, in_period, predicate, predicate_problems,
     tag_segments, usable)
@@ -238,6 +239,50 @@ def constant_and_collinear_candidates(spark: SparkSession, data_dir: str,
     return spark.createDataFrame(out, "segment_name string, candidate string, issue string, other string")
 
 
+def candidate_drift_by_month(spark: SparkSession, data_dir: str, run_name: str = FULL_RUN,
+                             bands: int = 10, least_share: float = 0.0001) -> DataFrame:
+    """How far each candidate has moved from the run's training period, per segment and later month.
+
+    The limits between a candidate's bands are its exact quantiles on the segment's training rows. Missing
+    and infinite values have a band of their own. ``drift`` is the population stability index: the
+    sum over bands of (s - t) * ln(s / t), with s and t the band's shares of the month's and the
+    training rows, each at least ``least_share``. All rows count, labelled or not.
+    """
+    run = load_run(spark, data_dir, run_name)
+    df = panel(spark, data_dir)
+    trained = in_period(run.train)
+    month = F.when(~trained, month_start(DATE_COL))
+    values = F.array(*[F.struct(F.lit(c).alias("candidate"), F.col(c).cast("double").alias("value")) for c in run.candidates])
+    rows = (tag_segments(df.where(trained | (F.col(DATE_COL) > F.lit(run.train.end))), load_segment_rules(spark, data_dir))
+            .select("segment_name", month.alias("obs_month"), F.explode(values).alias("cell"))
+            .select("segment_name", "obs_month", "cell.*"))
+    group = ["segment_name", "candidate"]
+
+    counts = (rows.where(F.col("obs_month").isNull() & is_finite("value"))
+              .groupBy(*group, "value").agg(F.count("*").alias("n")))
+    placed = running_totals(counts, group, "value", "n", "below")
+    sizes = placed.groupBy(*group).agg(F.sum("n").alias("size"))
+    reached = (F.col("below") + F.col("n")) * bands
+    limits = placed.join(sizes, group).groupBy(*group).agg(F.array_distinct(F.array(*[
+        F.min(F.when(reached >= k * F.col("size"), F.col("value"))) for k in range(1, bands)])).alias("limits"))
+
+    # One short row per segment and candidate, however long the panel: small enough for every task.
+    rows = rows.join(F.broadcast(limits), group, "left")
+    passed = F.coalesce(F.size(F.filter("limits", lambda limit: limit < F.col("value"))), F.lit(0))
+    band = F.when(is_finite("value"), passed).otherwise(bands)
+    found = rows.groupBy(*group, "obs_month").agg(
+        F.count("*").alias("n_rows"), *[F.count_if(band == b).alias(f"band{b}") for b in range(bands + 1)])
+    base = found.where("obs_month IS NULL").select(*group, F.struct("*").alias("base"))
+
+    def moved(b: int) -> Column:
+        s = F.greatest(F.col(f"band{b}") / F.col("n_rows"), F.lit(least_share))
+        t = F.greatest(F.col(f"base.band{b}") / F.col("base.n_rows"), F.lit(least_share))
+        return (s - t) * F.log(s / t)
+
+    drift = sum((moved(b) for b in range(1, bands + 1)), moved(0))
+    return found.where("obs_month IS NOT NULL").join(base, group).select(*group, "obs_month", "n_rows", drift.alias("drift"))
+
+
 # -- run reports (one scan for all runs) ----------------------------------
 
 def _valid_runs(spark: SparkSession, data_dir: str) -> list[tuple[RunConfig, SegmentRule]]:

@@ -23,7 +23,7 @@ from colsift.operators.joins import inner_join
 from colsift.operators.logistic import FitResult, FitTask
 from colsift.operators.prepare import (
     DATE_COL, ENTITY_COL, KEY_COLS, LABEL_COL, complete_rows_condition, period_roles, predicate, usable)
-from colsift.operators.scoring import ROLE_NAMES, EvaluatorScorer, SubsetScorer, area_under_roc
+from colsift.operators.scoring import ROLE_NAMES, AreaUnderRoc, EvaluatorScorer, SubsetScorer
 from colsift.operators.search import SearchResult, SearchSettings, run_searches
 from colsift.plans.prepared import (
     STANDARD_RUN, STANDARD_SEGMENT, STANDARD_TEST, STANDARD_TRAIN, RunRejected, check_counts,
@@ -196,7 +196,7 @@ def search_with_evaluator(spark: SparkSession, data_dir: str, run_name: str = ST
                           evaluator: Evaluator | None = None) -> DataFrame:
     """A configured search scored by the caller's evaluator, by default the area under the ROC curve."""
     run = load_run(spark, data_dir, run_name)
-    return run_selection(spark, data_dir, run, evaluator=evaluator or area_under_roc()).trace_df(spark)
+    return run_selection(spark, data_dir, run, evaluator=evaluator or AreaUnderRoc()).trace_df(spark)
 
 
 def variable_selection_from_catalog(spark: SparkSession, data_dir: str, table: str, key_col: str, date_col: str,

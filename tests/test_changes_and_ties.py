@@ -9,7 +9,7 @@ import tempfile
 
 import numpy as np
 import pytest
-from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
 from pyspark.sql import functions as F
 
 from colsift.operators.logistic import BatchLogistic, FitTask, model_rows
@@ -157,6 +157,13 @@ def test_mean_squared_error_as_evaluator_gives_the_usual_search(spark, sf0001):
     assert all(abs(a.score - b.score) < 1e-9 for a, b in zip(got, want))
 
 
+def test_models_ranked_together_and_one_by_one_give_the_same_search(spark, sf0001):
+    got = selection.search_with_evaluator(spark, sf0001).collect()
+    want = selection.search_with_evaluator(spark, sf0001, evaluator=BinaryClassificationEvaluator(numBins=0)).collect()
+    assert [(r.step, r.features) for r in got] == [(r.step, r.features) for r in want]
+    assert all(abs(a.score - b.score) < 1e-12 for a, b in zip(got, want))
+
+
 def test_half_set_backtest_and_unusable_rule_are_reported(spark, own_data, sf0001):
     name = "feature_extract_csv.parquet"
     shutil.copyfile(os.path.join(sf0001, name), os.path.join(own_data, name))

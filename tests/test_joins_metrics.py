@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from colsift.operators.joins import inner_join, latest_values
-from colsift.operators.metrics import calibration_bands, rank_auc
+from colsift.operators.metrics import auc_by_model, calibration_bands, rank_auc
 from colsift.plans import extracts
 
 
@@ -43,6 +43,18 @@ def test_rank_auc_is_null_for_one_class(spark):
     assert rank_auc(df).first().auc is None
 
 
+def test_models_ranked_together_match_pair_counts(spark):
+    random = np.random.default_rng(8)
+    rows = [(m, float(random.integers(0, 50)) / 50, int(random.integers(0, 2))) for m in (0, 1) for _ in range(400)]
+    df = spark.createDataFrame([*rows, (2, 0.5, 1)], "model int, rawPrediction double, label int")
+    got = {r.model: r.auc for r in auc_by_model(df).collect()}
+    for model in (0, 1):
+        pos, neg = ([s for m, s, y in rows if m == model and y == label] for label in (1, 0))
+        won = sum((p > n) + (p == n) / 2 for p in pos for n in neg)
+        assert abs(got[model] - won / (len(pos) * len(neg))) < 1e-12
+    assert got[2] is None and len(got) == 3
+
+
 def test_calibration_bands_put_one_in_the_top_band(spark):
     df = spark.createDataFrame([(1.0, 1), (0.95, 0), (0.05, 0)], "probability double, closed_flag int")
     got = {r.band: (r.n_rows, r.closed_rate) for r in calibration_bands(df).collect()}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
 import tempfile
 
@@ -78,3 +79,25 @@ def test_settings_problems():
     got = settings_problems(run, ["a", "b"], {"T"})
     assert got == ["unknown_candidate:A", "pinned_not_candidate:z", "initial_not_candidate:y",
                    "overlap", "unknown_segment"]
+
+
+def test_drift_matches_shares_counted_by_hand(spark, folder):
+    rows = spark.read.parquet(os.path.join(folder, "loan_observations.parquet")).toPandas()
+    end = D + dt.timedelta(days=20)
+    want = {}
+    for segment, groups in (("ONE", ["G1"]), ("BOTH", ["G1", "G2"])):
+        own = rows[rows.hedgegroup.isin(groups)]
+        train, later = own[own.observation_dt <= end], own[own.observation_dt > end]
+        for name in "abcd":
+            known = sorted(v for v in train[name] if math.isfinite(v))
+            limits = {min(v for v in known if 10 * sum(u <= v for u in known) >= k * len(known)) for k in range(1, 10)}
+            band = lambda v: sum(limit < v for limit in limits) if math.isfinite(v) else -1
+            base = [band(v) for v in train[name]]
+            for month, part in later.groupby(later.observation_dt.map(lambda d: d.replace(day=1))):
+                now = [band(v) for v in part[name]]
+                shares = [(max(now.count(b) / len(now), 1e-4), max(base.count(b) / len(base), 1e-4)) for b in range(-1, 10)]
+                want[segment, name, month] = len(part), sum((s - t) * math.log(s / t) for s, t in shares)
+    got = {(r.segment_name, r.candidate, r.obs_month): (r.n_rows, r.drift)
+           for r in reports.candidate_drift_by_month(spark, folder, "full").collect()}
+    assert got.keys() == want.keys() and len(want) == 16
+    assert all(got[k][0] == want[k][0] and abs(got[k][1] - want[k][1]) < 1e-9 for k in want)
