@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colsift.functions.columns import all_finite
-from colsift.operators.logistic import BatchLogistic, model_rows, probability
+from colsift.operators.logistic import BatchLogistic, model_rows, packed_rows, probability
 from colsift.operators.prepare import check_columns, drop_incomplete
 from colsift.operators.scoring import METRICS, TEST, TRAIN, SubsetScorer
 from colsift.operators.search import SearchSettings, run_searches
@@ -67,12 +67,13 @@ class StepwiseSelector(Estimator, _Columns, HasSeed, DefaultParamsReadable, Defa
         settings.validate()
         rows = drop_incomplete(dataset, settings.candidates, self.getLabelCol())
         role = F.when(F.col(get("validationIndicatorCol")), 1 << TEST).otherwise(1 << TRAIN)
-        rows = model_rows(rows, settings.candidates, role, self.getLabelCol()).hint("rebalance").cache()
+        rows = model_rows(rows, settings.candidates, role, self.getLabelCol()).hint("rebalance")
+        packed = packed_rows(rows, settings.candidates).cache()
         try:
-            scorer = SubsetScorer(BatchLogistic(rows, settings.candidates), metric=get("metric"))
+            scorer = SubsetScorer(BatchLogistic(rows, settings.candidates, packed=packed), metric=get("metric"))
             result = run_searches({0: settings}, scorer)[0]
         finally:
-            rows.unpersist()
+            packed.unpersist()
         if result.error:
             raise ValueError(f"{result.error}: are there training rows of both labels, and validation rows?")
         fit = scorer.result(0, result.trace[-1].subset)

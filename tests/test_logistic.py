@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from colsift.operators.logistic import BatchLogistic, FitTask, model_rows, probability, roles_in
+from colsift.operators.logistic import BLOCK_COL, BatchLogistic, FitTask, model_rows, packed_rows, probability, roles_in, unpacked
 from pyspark.sql import functions as F
 
 
@@ -139,3 +139,18 @@ def test_weights_count_as_copies(spark):
                   for d in (weighted, model_rows(copies, ["x"], F.col("r"), "y").cache()))
     assert (one.n_train, one.period_n) == (other.n_train, other.period_n)
     assert one.intercept == pytest.approx(other.intercept, abs=1e-9) and one.brier(1) == pytest.approx(other.brier(1), abs=1e-12)
+
+
+def test_blocks_keep_values_exactly_in_few_bytes(spark):
+    """Each pass reads the blocks, so their size decides its time."""
+    n = 20_000
+    df = spark.range(n).select(F.lit(1).alias("r"), (F.col("id") % 2).alias("y"), (F.col("id") % 3).alias("flag"),
+                               F.when(F.col("id") != 5, F.col("id") / 7).alias("exact"), (F.col("id") + 0.5).alias("short"))
+    names = ["flag", "exact", "short"]
+    blocks = packed_rows(model_rows(df.coalesce(1), names, F.col("r"), "y"), names).select(BLOCK_COL).toArrow()
+    # Bits and the exact column take 8 bytes, the short one 4, label and flag 1 each.
+    assert sum(len(b.as_py()) for b in blocks.column(0)) < 24 * n
+    _, y, flag, exact, short = (np.concatenate(c) for c in zip(*unpacked(blocks.to_batches())))
+    ids = np.arange(n)
+    assert np.array_equal(y, ids % 2) and np.array_equal(flag, ids % 3) and np.array_equal(short, ids + 0.5)
+    assert np.isnan(exact[5]) and np.array_equal(np.delete(exact, 5), np.delete(ids / 7, 5))
