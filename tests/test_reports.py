@@ -101,3 +101,8 @@ def test_drift_matches_shares_counted_by_hand(spark, folder):
            for r in reports.candidate_drift_by_month(spark, folder, "full").collect()}
     assert got.keys() == want.keys() and len(want) == 16
     assert all(got[k][0] == want[k][0] and abs(got[k][1] - want[k][1]) < 1e-9 for k in want)
+
+
+def test_drift_reads_the_rows_once_after_the_limits(spark, folder):
+    plan = reports.candidate_drift_by_month(spark, folder, "full")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1
