@@ -61,6 +61,13 @@ GROUPS_PER_COLUMN = 63 // N_ROLES
 # Probabilities are clipped to this range inside the log loss.
 LOG_LOSS_EPS = 1e-15
 
+# After a step that moves no standardized coefficient by more than this, the Hessian hardly
+# differs any more, so the next pass takes the last one. Gradients are always worked out anew.
+SHORT_STEP = 0.003
+
+# A longer first step away from a fitted model is not trusted: the fit starts from that model instead.
+LONGEST_FIRST_STEP = 3.0
+
 # Rows whose probabilities under all models of a group are worked out at once.
 ROWS_AT_ONCE = 1024
 
@@ -228,6 +235,31 @@ def period_counts(packed: DataFrame, n_groups: int, weighted: bool = False) -> D
     return counted.where("roles > 0").groupBy("group", "roles").agg(F.sum("n").alias("n"), F.sum("pos").alias("pos"))
 
 
+def _squared_errors(column: int, roles: Sequence[int], n_bits: int):
+    """Function for ``mapInArrow``: rows and squared errors of a column of probabilities, by group."""
+    def run(batches):
+        n, sse = np.zeros(len(roles)), np.zeros(len(roles))
+        for columns in unpacked(batches):
+            for g, role in enumerate(roles):
+                own = np.flatnonzero(periods_in(columns, g) >> role & 1)
+                n[g] += len(own)
+                sse[g] += np.sum((columns[n_bits + 1 + column][own].astype(np.float64) - columns[n_bits][own]) ** 2)
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(roles)), pa.int32()), pa.array(n), pa.array(sse)],
+                                         names=["group", "n", "sse"])
+
+    return run
+
+
+def column_brier(packed: DataFrame, column: int, roles: Sequence[int]) -> DataFrame:
+    """The Brier score of a candidate that holds probabilities, in one period of each group (``roles``).
+
+    Rows must have no weights. A group without rows in its period has no score.
+    """
+    summed = packed.select(BLOCK_COL).mapInArrow(
+        _squared_errors(column, roles, len(_role_columns_of(packed))), "group int, n double, sse double")
+    return summed.groupBy("group").agg(F.expr("sum(sse) / nullif(sum(n), 0)").alias("brier"))
+
+
 _SPREAD_SCHEMA = "g int, col int, n bigint, mean double, m2 double, lo double, hi double"
 
 
@@ -260,12 +292,12 @@ def _partial_sums(spec: dict):
     The models of a group are worked out together, on a few rows at a time that stay
     in the processor's cache.
     """
-    tasks = spec["tasks"]                 # list of (group, cols ndarray, w ndarray)
+    tasks = spec["tasks"]                 # list of (group, cols ndarray, w ndarray, whether to add up the Hessian)
     means, inv_sds = spec["means"], spec["inv_sds"]
     n_bits, weighted = spec["role_columns"], spec["weighted"]
     first = n_bits + 1 + weighted
     by_group: dict[int, list[int]] = {}
-    for t, (g, _, _) in enumerate(tasks):
+    for t, (g, *_) in enumerate(tasks):
         by_group.setdefault(g, []).append(t)
     # Each group standardizes only the columns its models use; row 0 of its
     # standardized values is the intercept's.
@@ -316,9 +348,10 @@ def _partial_sums(spec: dict):
                     if nt:
                         gradients += (miss[:, :nt] * weight[:nt]) @ z[:, :nt].T
                         spread = p[:, :nt] * (1.0 - p[:, :nt]) * weight[:nt]
-                        for hessian, place, s in zip(hessians, places, spread):
-                            a = z[place, :nt]
-                            hessian += (a * s) @ a.T
+                        for t, hessian, place, s in zip(members, hessians, places, spread):
+                            if tasks[t][3]:
+                                a = z[place, :nt]
+                                hessian += (a * s) @ a.T
         out = {}
         for g, (sums, gradients, hessians) in acc.items():
             for t, place, own, gradient, hessian in zip(plans[g][0], plans[g][2], sums, gradients, hessians):
@@ -349,6 +382,13 @@ def _merged(batches):
     yield _sums_batch(_add_up(batches))
 
 
+def _slopes(vec: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Gradient and Hessian (of the negative log-likelihood) from the sums of a model of ``k`` terms."""
+    h = np.zeros((k, k))
+    h[np.triu_indices(k)] = vec[2 + k:2 + k + k * (k + 1) // 2]
+    return vec[2:2 + k], h + np.triu(h, 1).T
+
+
 class BatchLogistic:
     """Fit and score many (group, subset) logistic models over shared rows.
 
@@ -398,9 +438,9 @@ class BatchLogistic:
         return self._scaling
 
     # -- one pass --------------------------------------------------------
-    def _evaluate(self, tasks: list[tuple[int, np.ndarray, np.ndarray]]) -> dict[int, np.ndarray]:
+    def _evaluate(self, tasks: list[tuple[int, np.ndarray, np.ndarray, bool]]) -> dict[int, np.ndarray]:
         scaling = self.scaling()
-        used = sorted({int(c) for _, cols, _ in tasks for c in cols})
+        used = sorted({int(c) for _, cols, *_ in tasks for c in cols})
         remap = {c: i for i, c in enumerate(used)}
         n_groups = max(scaling) + 1 if scaling else 1
         means = np.zeros((n_groups, len(used)))
@@ -408,12 +448,12 @@ class BatchLogistic:
         for g, s in scaling.items():
             means[g] = s.mean[used] if used else 0.0
             inv_sds[g] = s.inv_sd[used] if used else 0.0
-        local = [(g, np.array([remap[int(c)] for c in cols], dtype=np.int64), w)
-                 for g, cols, w in tasks]
+        local = [(g, np.array([remap[int(c)] for c in cols], dtype=np.int64), w, curved)
+                 for g, cols, w, curved in tasks]
         bits = _role_columns_of(self.packed)
         spec = {"tasks": local, "used": used, "means": list(means), "inv_sds": list(inv_sds),
                 "role_columns": len(bits), "weighted": self.weighted}
-        groups = {g for g, _, _ in tasks}
+        groups = {g for g, *_ in tasks}
         data = self.packed
         if len(groups) < self.n_groups:
             wanted = [0] * len(bits)
@@ -431,6 +471,34 @@ class BatchLogistic:
             self._partitions = max(1, self.packed.rdd.getNumPartitions())
         return self._partitions
 
+    def near_starts(self, wanted: Sequence[tuple[FitResult, Sequence[int]]]) -> list[tuple[float, ...]]:
+        """Starting coefficients for models whose columns differ little from a fitted model's.
+
+        One pass evaluates each fitted model once, over the columns of all models near it.
+        That gives the first Newton step of every one of them.
+        """
+        near: dict[int, tuple[FitResult, set[int]]] = {}
+        for fitted, cols in wanted:
+            near.setdefault(id(fitted), (fitted, set(fitted.task.cols)))[1].update(cols)
+        batch, places = [], {}
+        for number, (key, (fitted, union)) in enumerate(near.items()):
+            cols = np.array(sorted(union), dtype=np.int64)
+            w = np.zeros(len(cols) + 1)
+            w[np.concatenate(([0], 1 + np.searchsorted(cols, fitted.task.cols))).astype(np.int64)] = fitted.coef_std
+            batch.append((fitted.task.group, cols, w, True))
+            places[key] = number
+        stats = self._evaluate(batch)
+        starts = []
+        for fitted, own in wanted:
+            _, cols, w, _ = batch[places[id(fitted)]]
+            grad, h = _slopes(stats[places[id(fitted)]], len(w))
+            kept = np.concatenate(([0], 1 + np.searchsorted(cols, own))).astype(np.int64)
+            left = np.setdiff1d(np.arange(len(w)), kept)
+            step = np.linalg.lstsq(h[np.ix_(kept, kept)], grad[kept] + h[np.ix_(kept, left)] @ w[left], rcond=1e-12)[0]
+            near_enough = np.all(np.isfinite(step)) and np.max(np.abs(step)) < LONGEST_FIRST_STEP
+            starts.append(tuple(map(float, w[kept] + step if near_enough else w[kept])))
+        return starts
+
     # -- Newton driver ---------------------------------------------------
     def fit(self, tasks: Sequence[FitTask]) -> list[FitResult]:
         """Fit every task; results come back in task order."""
@@ -448,10 +516,11 @@ class BatchLogistic:
             if task.start is not None and len(task.start) == k:
                 w = np.array(task.start, dtype=np.float64)
             state[i] = {"w": w, "acc": None, "ll": -math.inf, "stats": None,
-                        "newton": None, "stretch": 1.0, "step": None, "halvings": 0, "iters": 0}
+                        "newton": None, "stretch": 1.0, "step": None, "halvings": 0, "iters": 0,
+                        "curved": True, "h": None}
         active = list(state)
         while active:
-            batch = [(tasks[i].group, np.array(tasks[i].cols, dtype=np.int64), state[i]["w"])
+            batch = [(tasks[i].group, np.array(tasks[i].cols, dtype=np.int64), state[i]["w"], state[i]["curved"])
                      for i in active]
             stats = self._evaluate(batch)
             still = []
@@ -474,10 +543,11 @@ class BatchLogistic:
                         gain = ll - st["ll"]
                         st["acc"], st["ll"], st["stats"] = st["w"], ll, vec
                         st["halvings"] = 0
-                        grad = vec[2:2 + k]
-                        h = np.zeros((k, k))
-                        h[np.triu_indices(k)] = vec[2 + k:2 + k + k * (k + 1) // 2]
-                        h = h + np.triu(h, 1).T
+                        grad, h = _slopes(vec, k)
+                        if st["curved"]:
+                            st["h"] = h
+                        else:
+                            h = st["h"]
                         step = np.linalg.lstsq(h, grad, rcond=1e-12)[0]
                         # A separated fit runs off to infinity in equal Newton
                         # steps, so those are doubled from pass to pass.
@@ -493,6 +563,7 @@ class BatchLogistic:
                         # each step gains less, so fits end.
                         flat = gain < limit and float(grad @ step) < limit
                         done = (not np.all(np.isfinite(step))) or np.max(np.abs(step)) < self.tol or flat
+                        st["curved"] = not np.max(np.abs(st["step"])) < SHORT_STEP
                         if not done:
                             st["w"] = st["acc"] + st["step"]
                     else:
@@ -500,6 +571,7 @@ class BatchLogistic:
                         st["step"] = st["newton"] if stretched else st["step"] / 2.0
                         st["stretch"] = 1.0
                         st["halvings"] += 1
+                        st["curved"] = True
                         st["w"] = st["acc"] + st["step"]
                         done = st["halvings"] > 40
                     st["converged"] = done and st["halvings"] <= 40 and vec is not None

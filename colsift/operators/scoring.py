@@ -2,7 +2,7 @@
 
 ``SubsetScorer`` adapts ``BatchLogistic`` to the search: it fits a whole
 round of (group, subset) requests in shared passes, warm-starts each
-neighbour from the fitted current subset, and caches every fit.
+neighbour by a step from the fitted current subset, and caches every fit.
 """
 
 from __future__ import annotations
@@ -35,13 +35,6 @@ def metric_value(result: FitResult, metric: str, role: int = TEST) -> float | No
     raise ValueError(f"unknown metric {metric!r}; expected one of {METRICS}")
 
 
-def _warm_start(prev: FitResult | None, cols: Sequence[int]) -> tuple[float, ...] | None:
-    if prev is None or not prev.ok:
-        return None
-    have = dict(zip(prev.task.cols, prev.coef_std[1:]))
-    return tuple([float(prev.coef_std[0])] + [float(have.get(c, 0.0)) for c in cols])
-
-
 class AreaUnderRoc(Evaluator):
     """The exact area under the ROC curve; ties count one half. Not a number if all labels are equal."""
 
@@ -82,18 +75,18 @@ class SubsetScorer:
         return self._gid(g), (frozenset(m[i] for i in subset) if m is not None else subset)
 
     def fit(self, requests: Sequence[tuple[Hashable, frozenset, frozenset | None]]):
-        todo, tasks = [], []
+        todo: dict[tuple[int, frozenset], tuple[int, frozenset] | None] = {}
         for g, subset, warm in requests:
             key = self._key(g, subset)
-            if key in self.fits or key in todo:
-                continue
-            cols = tuple(sorted(key[1]))
-            prev = self.fits.get(self._key(g, warm)) if warm is not None else None
-            todo.append(key)
-            tasks.append(FitTask(key[0], cols, _warm_start(prev, cols)))
-        if tasks:
-            for key, res in zip(todo, self.batch.fit(tasks)):
-                self.fits[key] = res
+            if key not in self.fits:
+                todo.setdefault(key, self._key(g, warm) if warm is not None else None)
+        # Subsets that others start from are fitted before them.
+        first = [key for key in dict.fromkeys(todo.values()) if key in todo]
+        for keys in (first, [key for key in todo if key not in first]):
+            near = [key for key in keys if todo[key] != key and todo[key] in self.fits and self.fits[todo[key]].ok]
+            starts = dict(zip(near, self.batch.near_starts([(self.fits[todo[key]], sorted(key[1])) for key in near]))) if near else {}
+            tasks = [FitTask(key[0], tuple(sorted(key[1])), starts.get(key)) for key in keys]
+            self.fits.update(zip(keys, self.batch.fit(tasks)) if tasks else ())
         return {(g, s): self.fits[self._key(g, s)] for g, s, _ in requests}
 
     def result(self, g: Hashable, subset: frozenset) -> FitResult | None:

@@ -121,7 +121,7 @@ def _finite(x) -> bool:
 
 
 # scorer(requests) -> {(group, subset): score or None}; requests carry the
-# subset whose fit can warm-start each request (or None).
+# subset whose fit can warm-start each request (itself for the start), or None.
 Scorer = Callable[[list[tuple[Hashable, Subset, Subset | None]]], Mapping]
 
 
@@ -168,7 +168,7 @@ def run_searches(groups: Mapping[Hashable, SearchSettings], scorer: Scorer,
             known = replay.get(g, {})
             for _, s in st.pending:
                 if s not in known:
-                    requests.append((g, s, st.current if st.round > 0 else None))
+                    requests.append((g, s, st.current))
         fresh = scorer(requests) if requests else {}
         for g, st in live.items():
             known = replay.get(g, {})

@@ -16,8 +16,7 @@ from pyspark.sql.types import NumericType
 
 from colsift.functions.columns import all_finite, is_finite
 from colsift.operators.joins import inner_join
-from colsift.operators.logistic import LABEL_COL as MODEL_LABEL, FitTask, probability, roles_in
-from colsift.operators.metrics import brier_term
+from colsift.operators.logistic import FitTask, column_brier, probability
 from colsift.operators.prepare import (
     DATE_COL, ENTITY_COL, KEY_COLS, LABEL_COL, LOAD_TS_COL, complete_rows_condition, filter_segment, period_roles,
     predicate, split_periods, usable)
@@ -230,12 +229,11 @@ def compare_with_models_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
         results = data.batch().fit([FitTask(g, tuple(sorted(map(union.index, columns)))) for g, _, columns in wanted])
         role = [BACKTEST if run.backtest else TEST for run in runs]
         brier = {(g, model): result.brier(role[g]) for (g, model, _), result in zip(wanted, results)}
-        missed = brier_term(F.col(SCORE_IN_USE), F.col(MODEL_LABEL))
-        in_use = data.rows.agg(*[F.avg(F.when(roles_in(g).bitwiseAND(1 << role[g]) > 0, missed)) for g in range(len(runs))]).first()
+        in_use = {r["group"]: r["brier"] for r in column_brier(data.packed, union.index(SCORE_IN_USE), role).collect()}
         rows = []
         for g, run in enumerate(runs):
             n_train, positive = data.count(TRAIN, g)
-            brier[g, "in_use"] = in_use[g] if 0 < positive < n_train else None
+            brier[g, "in_use"] = in_use.get(g) if 0 < positive < n_train else None
             rows += [(run.run_name, model, ROLE_NAMES[role[g]], data.count(role[g], g)[0], brier.get((g, model)))
                      for model in ("selected", "approved", "in_use") if model != "approved" or run.run_name in old]
     return spark.createDataFrame(rows, schema)

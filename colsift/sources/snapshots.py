@@ -42,8 +42,11 @@ def unique_table_name(prefix: str) -> str:
     return f"{_safe(prefix)}_{unique_suffix()}"
 
 
-def write_partitioned(df: DataFrame, table: str, partition_col: str = "observation_dt") -> None:
-    """Overwrite ``table`` with ``df``, one folder per partition value."""
+def write_partitioned(df: DataFrame, table: str, partition_col: str | None = "observation_dt") -> None:
+    """Overwrite ``table`` with ``df``, one folder per partition value; without a partition column, as it is."""
+    if partition_col is None:
+        df.write.mode("overwrite").format("parquet").saveAsTable(table)
+        return
     (df.hint("rebalance", partition_col)
        .write.mode("overwrite").format("parquet")
        .partitionBy(partition_col).saveAsTable(table))
@@ -58,7 +61,7 @@ class StagedTable:
     """
 
     def __init__(self, spark: SparkSession, df: DataFrame | None, prefix: str,
-                 partition_col: str = "observation_dt", name: str | None = None):
+                 partition_col: str | None = "observation_dt", name: str | None = None):
         self.spark = spark
         self.partition_col = partition_col
         self.name = f"{stage_database(spark)}.{name or unique_table_name(prefix)}"

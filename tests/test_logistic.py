@@ -154,3 +154,25 @@ def test_blocks_keep_values_exactly_in_few_bytes(spark):
     ids = np.arange(n)
     assert np.array_equal(y, ids % 2) and np.array_equal(flag, ids % 3) and np.array_equal(short, ids + 0.5)
     assert np.isnan(exact[5]) and np.array_equal(np.delete(exact, 5), np.delete(ids / 7, 5))
+
+
+def test_models_near_a_fitted_one_start_close_to_their_optimum(rows):
+    batch = BatchLogistic(rows[0], ["x1", "x2", "x3", "const", "dup"], n_groups=2)
+    base = batch.fit([FitTask(0, (0, 1))])[0]
+    near, passes = [(0, 1, 2), (1,)], batch.passes
+    starts = batch.near_starts([(base, cols) for cols in near])
+    assert batch.passes == passes + 1
+    for start, fit in zip(starts, batch.fit([FitTask(0, cols) for cols in near])):
+        assert np.max(np.abs(np.array(start) - fit.coef_std)) < 0.05
+
+
+def test_last_passes_of_a_fit_take_the_earlier_hessian(rows, monkeypatch):
+    wanted, evaluate = [], BatchLogistic._evaluate
+
+    def noted(self, tasks):
+        wanted.append(tasks[0][3])
+        return evaluate(self, tasks)
+
+    monkeypatch.setattr(BatchLogistic, "_evaluate", noted)
+    assert BatchLogistic(rows[0], ["x1", "x2", "x3", "const", "dup"], n_groups=2).fit([FitTask(0, (0, 1, 2))])[0].converged
+    assert wanted[0] and not wanted[-1]
