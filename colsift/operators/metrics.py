@@ -10,6 +10,12 @@ and offset by the totals of the ranges below.
 
 from __future__ import annotations
 
+import sys
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +23,13 @@ from pyspark.ml.feature import Bucketizer
 
 from colsift.operators.logistic import LOG_LOSS_EPS
 
+# As in ``logistic``: workers need only NumPy and PyArrow, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Models are ranked in so many ranges of scores, whose limits are found from one score in every few.
+N_RANGES = 32
+ROWS_PER_POINT = 500
+
 
 def brier_term(p: Column, y: Column) -> Column:
     return (p - y) * (p - y)
@@ -86,21 +99,79 @@ def running_totals(df: DataFrame, group: list[str], order: str, amount: str, tot
             .withColumn(total, F.col("_inside") + F.col("_earlier")).drop("_range", "_inside", "_earlier"))
 
 
+def _by_model(batches):
+    """The model, scores and labels of each model's rows in every Arrow batch."""
+    for rb in batches:
+        model, score, label = (c.to_numpy(zero_copy_only=False) for c in rb.columns)
+        for one in np.unique(model):
+            own = np.flatnonzero(model == one)
+            yield one, score[own], label[own]
+
+
+def _thinned(scored):
+    """Function for ``mapInArrow``: one score in every few, to find where ranges of about equal size end."""
+    def run(batches):
+        for model, score, _ in scored(batches):
+            kept = score[::ROWS_PER_POINT]
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(kept), model), pa.int64()), pa.array(kept)],
+                                             names=["model", "score"])
+
+    return run
+
+
+def _runs(scored, cuts: dict[int, np.ndarray]):
+    """Function for ``mapInArrow``: each model's different scores in each of its ranges, with rows of both labels."""
+    def run(batches):
+        for model, score, label in scored(batches):
+            if not len(score):
+                continue
+            values, of = np.unique(score, return_inverse=True)
+            place = np.searchsorted(cuts[model], values, side="right")
+            ranges, first = np.unique(place, return_index=True)
+            ends = pa.array(np.append(first, len(values)), pa.int32())
+            found = (values, *(np.bincount(of, label == wanted, len(values)) for wanted in (1, 0)))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(ranges), model), pa.int64()), pa.array(ranges, pa.int64()),
+                 *(pa.ListArray.from_arrays(ends, pa.array(x)) for x in found)], names=["model", "range", "scores", "pos", "neg"])
+
+    return run
+
+
+def _ranked(runs: pa.Table) -> pa.Table:
+    """Pairs won within one range of one model, and its rows of both labels."""
+    scores, pos, neg = (pc.list_flatten(runs[name]).to_numpy() for name in ("scores", "pos", "neg"))
+    values, of = np.unique(scores, return_inverse=True)
+    pos, neg = (np.bincount(of, x, len(values)) for x in (pos, neg))
+    won = np.sum(pos * (np.cumsum(neg) - neg / 2))
+    return pa.table({"model": runs["model"][:1], "range": runs["range"][:1], "won": [won],
+                     "pos": [int(pos.sum())], "neg": [int(neg.sum())]})
+
+
 def auc_by_model(df: DataFrame, model: str = "model", score: str = "rawPrediction", label: str = "label") -> DataFrame:
     """The exact area under the ROC curve of every model at once; ties count one half.
 
-    One row per model: ``model`` and ``auc``, which is null if all its rows have the same label.
+    ``model`` is a whole number. One row per model: ``model`` and ``auc``, which is null if all its rows
+    have the same label.
     """
-    counts = df.groupBy(F.col(model).alias("model"), F.col(score).alias("score")).agg(
-        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
-    # A model's scores are dealt out by ranges: ranked within each, then one row per range is left to rank.
-    ranges = counts.repartitionByRange("model", "score").withColumn("range", F.spark_partition_id())
-    before = Window.rowsBetween(Window.unboundedPreceding, -1)
-    below = F.coalesce(F.sum("neg").over(before.partitionBy("model", "range").orderBy("score")), F.lit(0))
-    won = F.col("pos").cast("double") * (below + F.col("neg") / 2.0)
-    ranges = ranges.withColumn("won", won).groupBy("model", "range").agg(
-        F.sum("won").alias("won"), F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
-    earlier = F.coalesce(F.sum("neg").over(before.partitionBy("model").orderBy("range")), F.lit(0))
+    rows = df.select(F.col(model).cast("long").alias("model"), F.coalesce(F.col(score).cast("double"), F.lit(float("-inf"))).alias("score"),
+                     F.col(label).cast("double").alias("label"))
+    return auc_of_scores(rows, _by_model)
+
+
+def auc_of_scores(rows: DataFrame, scored) -> DataFrame:
+    """``auc_by_model`` for scores that ``scored`` works out from the Arrow batches of ``rows``.
+
+    ``scored`` yields a model's number, scores and labels, any number of times for each. Its scores
+    are cut into ranges of about equal size. Tasks send lists of different scores with
+    their counts to each range, never single rows.
+    """
+    shares = [i / N_RANGES for i in range(1, N_RANGES)]
+    cuts = {r["model"]: np.unique(r["cuts"]) for r in rows.mapInArrow(_thinned(scored), "model long, score double")
+            .groupBy("model").agg(F.percentile_approx("score", shares, 1000).alias("cuts")).collect()}
+    ranges = (rows.mapInArrow(_runs(scored, cuts), "model long, range long, scores array<double>, pos array<double>, neg array<double>")
+              .groupBy("model", "range").applyInArrow(_ranked, "model long, range long, won double, pos long, neg long"))
+    before = Window.partitionBy("model").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = F.coalesce(F.sum("neg").over(before), F.lit(0))
     pairs = F.sum("pos").cast("double") * F.sum("neg")
     return ranges.withColumn("won", F.col("won") + F.col("pos").cast("double") * earlier).groupBy("model").agg(
         F.when(pairs > 0, F.sum("won") / pairs).alias("auc"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from colsift.operators.logistic import (
     BatchLogistic, FitResult, FitTask, periods_in, unpacked)
-from colsift.operators.metrics import auc_by_model
+from colsift.operators.metrics import auc_by_model, auc_of_scores
 
 METRICS = ("brier", "log_loss")
 
@@ -43,7 +43,14 @@ class AreaUnderRoc(Evaluator):
 
     def evaluate_models(self, dataset: DataFrame) -> dict[int, float]:
         """The area for each value of the column ``model``, all ranked together."""
-        return {r.model: float("nan") if r.auc is None else r.auc for r in auc_by_model(dataset).collect()}
+        return self._areas(auc_by_model(dataset))
+
+    def evaluate_scores(self, rows: DataFrame, scored) -> dict[int, float]:
+        """The same from scores that ``scored`` works out inside the tasks; see ``auc_of_scores``."""
+        return self._areas(auc_of_scores(rows, scored))
+
+    def _areas(self, found: DataFrame) -> dict[int, float]:
+        return {r.model: float("nan") if r.auc is None else r.auc for r in found.collect()}
 
     def isLargerBetter(self) -> bool:
         return True
@@ -101,23 +108,30 @@ class SubsetScorer:
 
 
 def _chances(models: dict[int, list[tuple]], role: int, weighted: bool):
-    """Function for ``mapInArrow``: label and probability of the judged rows of each group under its models."""
+    """Function of Arrow batches of blocks: number, probabilities and labels of each model's judged rows."""
     def run(batches):
         for rb in batches:
             n_bits = rb.num_columns - 1
             for columns in unpacked([rb]):
                 for group, own in models.items():
                     judged = np.flatnonzero(periods_in(columns, group) >> role & 1)
-                    label = pa.array(columns[n_bits][judged].astype(np.float64))
+                    label = columns[n_bits][judged].astype(np.float64)
                     for number, intercept, weights in own:
                         # Added up column by column: rows that are equal in a model's columns get exactly equal scores.
                         logit = np.full(len(judged), intercept)
                         for column, weight in weights:
                             logit += weight * columns[n_bits + 1 + weighted + column][judged].astype(np.float64)
-                        chance = 1 / (1 + np.exp(-np.clip(logit, -700, 700)))
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(np.full(len(judged), number), pa.int32()), label, pa.array(chance)],
-                            names=["model", "label", "probability"])
+                        yield number, 1 / (1 + np.exp(-np.clip(logit, -700, 700))), label
+
+    return run
+
+
+def _chance_rows(chances):
+    """Function for ``mapInArrow``: a row for each model and judged row."""
+    def run(batches):
+        for number, chance, label in chances(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(label), number), pa.int32()), pa.array(label), pa.array(chance)],
+                                             names=["model", "label", "probability"])
 
     return run
 
@@ -129,7 +143,8 @@ class EvaluatorScorer(SubsetScorer):
     sees their scored rows with the columns ``label``, ``probability``,
     ``rawPrediction`` (the probability again) and ``prediction`` (0 or 1). If it has a
     method ``evaluate_models``, it judges all models of a round at once, told apart by the
-    column ``model``, and returns a value for each; else it is called once per model.
+    column ``model``, and returns a value for each; else it is called once per model. A method
+    ``evaluate_scores`` does the same inside the tasks, from arrays of scores instead of rows.
     Values of which larger is better are negated.
     """
 
@@ -139,18 +154,24 @@ class EvaluatorScorer(SubsetScorer):
         self.parallel = parallel
         self.values: dict[tuple[int, frozenset], float | None] = {}
 
-    def _scored(self, keys: Sequence[tuple[int, frozenset]]) -> DataFrame:
-        """The judged rows of every model, numbered by its place in ``keys``."""
-        weighted = self.batch.weighted
+    def _chances(self, keys: Sequence[tuple[int, frozenset]]):
+        """The scores of every model, numbered by its place in ``keys``, as a function of the blocks."""
         models: dict[int, list[tuple]] = {}
         for number, key in enumerate(keys):
             fit = self.fits[key]
             models.setdefault(key[0], []).append((number, float(fit.intercept), list(zip(fit.task.cols, map(float, fit.coefficients)))))
-        return (self.batch.packed.mapInArrow(_chances(models, self.role, weighted), "model int, label double, probability double")
+        return _chances(models, self.role, self.batch.weighted)
+
+    def _scored(self, keys: Sequence[tuple[int, frozenset]]) -> DataFrame:
+        """The judged rows of every model."""
+        return (self.batch.packed.mapInArrow(_chance_rows(self._chances(keys)), "model int, label double, probability double")
                 .withColumn("rawPrediction", F.col("probability"))
                 .withColumn("prediction", (F.col("probability") >= 0.5).cast("double")))
 
     def _evaluated(self, keys: Sequence[tuple[int, frozenset]]) -> list[float]:
+        if hasattr(self.evaluator, "evaluate_scores"):
+            found = self.evaluator.evaluate_scores(self.batch.packed, self._chances(keys))
+            return [found[number] for number in range(len(keys))]
         if hasattr(self.evaluator, "evaluate_models"):
             found = self.evaluator.evaluate_models(self._scored(keys))
             return [found[number] for number in range(len(keys))]

@@ -8,6 +8,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from colsift.operators.joins import inner_join, latest_values
 from colsift.operators.metrics import auc_by_model, calibration_bands, rank_auc
@@ -82,3 +83,15 @@ def test_values_are_carried_forward_until_a_later_one(spark, sf0001):
     assert carried.count() == spark.read.parquet(f"{sf0001}/loan_observations.parquet").count()
     same_day = carried.where("rate_lock_spread_age = 0").count()
     assert 0 < same_day < carried.where("rate_lock_spread IS NOT NULL").count()
+
+
+def test_scores_are_ranked_without_a_shuffle_of_single_rows(spark):
+    """Tasks exchange lists of scores, so few rows are shuffled however many are ranked."""
+    rows = spark.range(0, 40_000, 1, 4).selectExpr(
+        "cast(id % 2 as int) model", "pmod(hash(id), 9973) / 9973 rawPrediction", "cast(pmod(hash(id, 1), 3) = 0 as int) label")
+    got = {r.model: r.auc for r in auc_by_model(rows).collect()}
+    for model in (0, 1):
+        alone = rank_auc(rows.where(F.col("model") == model), "rawPrediction", "label", range_rows=1000).first().auc
+        assert abs(got[model] - alone) < 1e-12
+    plan = auc_by_model(rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert "FlatMapGroupsInArrow" in plan and "scores" in plan
