@@ -15,9 +15,14 @@ import tempfile
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from colsift.operators.search import SearchSettings, run_searches, start_subset
 from colsift.plans import selection
+from colsift.plans.prepared import grouped_data
+from colsift.session import LONGEST_COMPILED_METHOD
 from colsift.sources.config import Period, RunConfig
+from colsift.sources.snapshots import StagedTable
 
 CANDS = ("x1", "x2", "x3", "x4", "x5")
 
@@ -130,3 +135,19 @@ def test_resume_replays_persisted_rounds(spark, panel_dir):
     assert calls == []
     assert again.result.trace_rows() == first.result.trace_rows()
     assert again.version == first.version and os.listdir(os.path.join(root, "resume_unit")).count("version=2") == 0
+
+
+def test_rows_of_many_groups_are_staged_by_methods_that_the_jvm_compiles(spark, monkeypatch):
+    limit = "spark.sql.codegen.hugeMethodLimit"
+    before, seen, write = spark.conf.get(limit), [], StagedTable.write
+
+    def watched(table, df):
+        seen.append(int(spark.conf.get(limit)))
+        return write(table, df)
+
+    monkeypatch.setattr(StagedTable, "write", watched)
+    rows = spark.range(20).selectExpr("id % 4 AS x", "int(id % 2) AS closed_flag")
+    with grouped_data(spark, rows, ["x"], [F.when(F.col("x") == k, 1) for k in range(4)], "many") as data:
+        assert [data.count(0, k) for k in range(4)] == [(5, 0), (5, 5), (5, 0), (5, 5)]
+    assert seen and max(seen) <= LONGEST_COMPILED_METHOD
+    assert spark.conf.get(limit) == before
