@@ -23,8 +23,12 @@ from pyspark.sql.streaming import StreamingQuery
 from colsift.functions.columns import all_finite, utc_date
 from colsift.operators.logistic import probability
 from colsift.operators.prepare import DATE_COL, ENTITY_COL, LOAD_TS_COL
+from colsift.session import shuffle_partitions
 
 BATCH_COL = "_batch"
+#: Parts of the running counts. Every task of a micro-batch reports on all parts to the driver, so what
+#: it is sent grows with their square, and one row per date needs few.
+STATE_PARTITIONS = 16
 
 
 def period_counts(stream: DataFrame, session_time_zone: str) -> DataFrame:
@@ -36,8 +40,12 @@ def period_counts(stream: DataFrame, session_time_zone: str) -> DataFrame:
 
 
 def start_period_counts(stream: DataFrame, output_path: str, checkpoint_path: str,
-                        available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Start the per-date count job; see the module docstring."""
+                        available_now: bool = True, processing_time: str | None = None,
+                        state_partitions: int = STATE_PARTITIONS) -> StreamingQuery:
+    """Start the per-date count job; see the module docstring.
+
+    A job that goes on from a checkpoint keeps the number of state partitions it was begun with.
+    """
     spark = stream.sparkSession
     counts = period_counts(stream, spark.conf.get("spark.sql.session.timeZone"))
     out = output_path.rstrip("/")
@@ -50,7 +58,8 @@ def start_period_counts(stream: DataFrame, output_path: str, checkpoint_path: st
                     .option("checkpointLocation", checkpoint_path))
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime=processing_time or "10 seconds")
-    return writer.start()
+    with shuffle_partitions(spark, state_partitions):  # the query keeps a copy of the settings it starts with
+        return writer.start()
 
 
 def read_period_counts(spark: SparkSession, output_path: str) -> DataFrame:
