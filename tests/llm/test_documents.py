@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -47,6 +48,21 @@ def test_remembered_words_are_encoded_like_whole_texts():
             assert np.frombuffer(encoder.encode(text), dtype="<u4").tolist() == plain_ids(text)
 
 
+def test_texts_are_encoded_together_with_one_lookup_for_each_word():
+    class Counting(token_files.WordEncoder):
+        looked_up = Counter()
+
+        def __getitem__(self, word):
+            self.looked_up[word] += 1
+            return super().__getitem__(word)
+
+    texts = [" the cat the CAT&&& ", None, "", "the été, the", "\t", "cat İ. the"]
+    encoder = Counting(VOCABULARY)
+    got = encoder.encode_all(pa.array(texts), np.array([2], dtype="<u4").tobytes())
+    assert got.to_pylist() == [[*plain_ids(t), 2] for t in texts]
+    assert encoder.looked_up["the"] == 1
+
+
 def plain_simhash(text):
     words = (text or "").encode().lower().split()
     if not words:
